@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from ..config import PIPELINE_TZ, Lake, run_lake
 from ..sources.files import land
-from ..sources.lines import EVENT_LINES, ORDER_LINES, read_line_table, typed_events, typed_orders
-from . import layers
+from ..sources.lines import DELIVERY_FAILURES, EVENT_LINES, ORDER_LINES, read_line_table, \
+    typed_events, typed_orders
+from . import changes, customers, feeds, layers, traffic
 from .conversion import daily_conversion as conversion_fact
 from .refine import clean_events, clean_orders
 
@@ -146,3 +147,315 @@ def register_tables(spark: SparkSession, source_dir: str,
     land_feeds(spark, source_dir, lake)
     layers.refresh(spark, lake, as_of, database=None)
     return layers.register_lake(spark, lake, "lake")
+
+
+# -- reports over cleaned feeds ---------------------------------------------
+
+def _events(spark, source_dir):
+    return silver_events_of(spark, source_dir)
+
+
+def _orders(spark, source_dir):
+    return silver_orders_of(spark, source_dir)
+
+
+def sorted_preview(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:
+    """The first ``n`` typed orders by date, numeric id, then all columns."""
+    from pyspark.sql import Window
+
+    typed = typed_orders_of(spark, source_dir)
+    numeric = F.when(F.col("order_id").rlike(r"^[0-9]+$"),
+                     F.col("order_id").try_cast("decimal(38,0)"))
+    order = [F.col("order_date").asc_nulls_last(), numeric.asc_nulls_last(),
+             F.col("order_id").asc_nulls_last(), F.col("customer_id").asc_nulls_last(),
+             F.col("sales_channel").asc_nulls_last(), F.col("total_amount").asc_nulls_last()]
+    top = typed.orderBy(*order).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                      *typed.columns)
+
+
+def visits_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.visits_per_day(_events(spark, source_dir))
+
+
+def distinct_visitors_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.distinct_visitors_daily(_events(spark, source_dir))
+
+
+def approx_distinct_visitors_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.approx_distinct_visitors_daily(_events(spark, source_dir))
+
+
+def hourly_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.hourly_traffic(_events(spark, source_dir))
+
+
+def top_pages_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.top_pages_daily(_events(spark, source_dir))
+
+
+def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.top_products(_events(spark, source_dir))
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.approx_top_products(_events(spark, source_dir))
+
+
+def checkout_funnel_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.checkout_funnel_daily(_events(spark, source_dir))
+
+
+def sessionize_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.sessionize_events(_events(spark, source_dir))
+
+
+def session_conversion_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.session_conversion_segments(_events(spark, source_dir))
+
+
+def page_transition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.page_transition_counts(_events(spark, source_dir))
+
+
+def page_rank_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.page_rank_pages(_events(spark, source_dir))
+
+
+def product_co_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.product_co_views(_events(spark, source_dir))
+
+
+def identity_stitching(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.identity_stitching(_events(spark, source_dir))
+
+
+def bot_traffic_detection(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.bot_traffic_detection(_events(spark, source_dir))
+
+
+def traffic_anomaly_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.traffic_anomaly_daily(_events(spark, source_dir))
+
+
+def new_vs_returning_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.new_vs_returning_visitors(_events(spark, source_dir))
+
+
+def channel_device_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.channel_device_pivot(_events(spark, source_dir))
+
+
+def daily_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.daily_order_totals(_orders(spark, source_dir), _events(spark, source_dir))
+
+
+def revenue_running_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.revenue_running_total(
+        customers.daily_order_totals(_orders(spark, source_dir), _events(spark, source_dir)))
+
+
+def rolling_conversion_7d(spark: SparkSession, source_dir: str,
+                          as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    fact = conversion_fact(_events(spark, source_dir), _orders(spark, source_dir), as_of)
+    return customers.rolling_conversion_7d(fact)
+
+
+def order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.order_value_quantiles(_orders(spark, source_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.approx_order_value_quantiles(_orders(spark, source_dir))
+
+
+def channel_revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.channel_revenue_rollup(_orders(spark, source_dir))
+
+
+def customer_order_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.customer_order_history(_orders(spark, source_dir))
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.cohort_retention(_orders(spark, source_dir))
+
+
+def customer_rfm(spark: SparkSession, source_dir: str,
+                 as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    return customers.customer_rfm(_orders(spark, source_dir), as_of)
+
+
+def daily_conversion_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.daily_conversion_by_channel(_events(spark, source_dir),
+                                                 _orders(spark, source_dir))
+
+
+def buyer_conversion_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.buyer_conversion_daily(_events(spark, source_dir), _orders(spark, source_dir))
+
+
+def last_touch_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.last_touch_attribution(_orders(spark, source_dir), _events(spark, source_dir))
+
+
+def first_touch_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.first_touch_attribution(_orders(spark, source_dir),
+                                             _events(spark, source_dir))
+
+
+def visit_to_order_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.visit_to_order_lag(_orders(spark, source_dir), _events(spark, source_dir))
+
+
+def fact_reconciliation(spark: SparkSession, source_dir: str,
+                        as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    events, orders = _events(spark, source_dir), _orders(spark, source_dir)
+    return customers.fact_reconciliation(events, orders, conversion_fact(events, orders, as_of))
+
+
+# -- feed quality and delivery ----------------------------------------------
+
+def data_quality_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feeds.data_quality_orders(typed_orders(order_lines(spark, source_dir), keep_text=True))
+
+
+def data_quality_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feeds.data_quality_events(event_lines(spark, source_dir))
+
+
+def orders_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantine failing typed orders; valid rows go on to silver orders."""
+    lake = run_lake(spark, "orders_quarantine")
+    typed = typed_orders(order_lines(spark, source_dir), keep=["file_path", "line_no"],
+                         keep_text=True)
+    valid, bad = feeds.split_orders(typed)
+    layers.write_table(bad, lake.quarantine_orders, fmt=lake.fmt)
+    layers.write_table(clean_orders(valid), lake.silver_orders, ["year", "month", "day"], lake.fmt)
+    return layers.read_table(spark, lake.quarantine_orders, lake.fmt)
+
+
+def reject_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write rejected event lines by error type; good lines stay for ingest."""
+    lake = run_lake(spark, "reject_quarantine")
+    lines = event_lines(spark, source_dir)
+    rejects = feeds.reject_lines(lines)
+    layers.write_table(rejects, lake.landing_rejects, ["error_type"], lake.fmt)
+    return layers.read_table(spark, lake.landing_rejects, lake.fmt).select(
+        "delivery_file", "line_no", "line", "error_type")
+
+
+def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feeds.schema_drift_report(event_lines(spark, source_dir))
+
+
+def delivery_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feeds.delivery_lateness(event_lines(spark, source_dir))
+
+
+def landing_file_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feeds.landing_file_stats(event_lines(spark, source_dir))
+
+
+def failed_delivery_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feeds.failed_delivery_summary(read_line_table(spark, source_dir, DELIVERY_FAILURES),
+                                         event_lines(spark, source_dir))
+
+
+def failed_delivery_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recover events only found in failed deliveries and append them to bronze."""
+    lake = run_lake(spark, "failed_delivery_replay")
+    typed = typed_events_of(spark, source_dir, lake.tz)
+    layers.write_table(typed, lake.bronze_events, fmt=lake.fmt)
+    bronze = layers.read_bronze_events(spark, lake)
+    recovered = feeds.recover_failed_events(
+        read_line_table(spark, source_dir, DELIVERY_FAILURES), bronze, lake.tz)
+    stored = lake.path("replay", "recovered")
+    layers.write_table(recovered, stored, fmt=lake.fmt)
+    recovered = layers.read_table(spark, stored, lake.fmt)
+    layers.write_table(recovered.select(*bronze.columns), lake.bronze_events, fmt=lake.fmt,
+                       mode="append")
+    return recovered
+
+
+# -- incremental maintenance ------------------------------------------------
+
+def _order_drops(spark, source_dir):
+    typed = typed_orders(order_lines(spark, source_dir), keep=["file_path", "line_no"])
+    return changes.order_drops(typed)
+
+
+def _distinct_values(df: DataFrame, col: str) -> list:
+    """The distinct non-NULL values of a low-cardinality column (dates)."""
+    return [r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct()
+            .orderBy(col).collect()]
+
+
+def upsert_orders_latest_drop(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge every order drop into the current-orders table, run date by run date."""
+    lake = run_lake(spark, "upsert_orders")
+    drops = _order_drops(spark, source_dir).cache()
+    current = changes.upsert_orders(drops, _distinct_values(drops, "run_date"))
+    target = lake.path("current", "orders")
+    layers.write_table(current, target, fmt=lake.fmt)
+    return layers.read_table(spark, target, lake.fmt)
+
+
+def order_drop_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return changes.order_drop_changes(_order_drops(spark, source_dir))
+
+
+def _arrivals(spark, source_dir, tz=PIPELINE_TZ):
+    rows = typed_events(event_lines(spark, source_dir), tz,
+                        keep=["arrival_ts", "delivery_file", "line_no"])
+    return changes.arrival_batches(rows, tz)
+
+
+def incremental_events_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge arrival-date batches of events into silver, keeping first arrivals."""
+    lake = run_lake(spark, "incremental_events")
+    rows = _arrivals(spark, source_dir, lake.tz).cache()
+    merged = changes.incremental_events_merge(rows, _distinct_values(rows, "arrival_date"),
+                                              lake.tz)
+    layers.write_table(merged, lake.silver_events, ["event_date"], lake.fmt)
+    return layers.read_table(spark, lake.silver_events, lake.fmt).select(
+        *merged.columns)
+
+
+def incremental_daily_conversion(spark: SparkSession, source_dir: str,
+                                 as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Refresh the fact batch by batch, recomputing only touched event dates."""
+    lake = run_lake(spark, "incremental_fact")
+    rows = _arrivals(spark, source_dir, lake.tz).cache()
+    fact = changes.incremental_daily_conversion(
+        rows, _orders(spark, source_dir), _distinct_values(rows, "arrival_date"), as_of, lake.tz)
+    return layers.publish_fact(spark, lake, fact)
+
+
+def late_event_restatement(spark: SparkSession, source_dir: str,
+                           cutoff: str = "2024-05-01T03:00:00Z",
+                           as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Fact before and after late event files land: the days that changed."""
+    from ..functions.parsing import parse_instant
+
+    lake = run_lake(spark, "late_events")
+    lines = event_lines(spark, source_dir)
+    early = lines.filter(F.col("arrival_ts") < parse_instant(F.lit(cutoff), "UTC"))
+    land(order_lines(spark, source_dir), lake.root, path_col="file_path")
+    land(early, lake.root, path_col="delivery_file")
+    before = layers.refresh(spark, lake, as_of, database=None)
+    before = before.select("event_date", F.col("daily_visits").alias("visits_before"),
+                           F.col("daily_orders").alias("orders_before")).cache()
+    before.count()
+    land(lines, lake.root, path_col="delivery_file")
+    after = layers.refresh(spark, lake, as_of, database=None).select(
+        "event_date", F.col("daily_visits").alias("visits_after"),
+        F.col("daily_orders").alias("orders_after"))
+    both = before.join(after, before["event_date"].eqNullSafe(after["event_date"]), "full")
+    out = both.select(F.coalesce(before["event_date"], after["event_date"]).alias("event_date"),
+                      F.coalesce("visits_before", F.lit(0)).cast("bigint").alias("visits_before"),
+                      F.coalesce("visits_after", F.lit(0)).cast("bigint").alias("visits_after"),
+                      F.coalesce("orders_before", F.lit(0)).cast("bigint").alias("orders_before"),
+                      F.coalesce("orders_after", F.lit(0)).cast("bigint").alias("orders_after"))
+    return out.filter((F.col("visits_before") != F.col("visits_after"))
+                      | (F.col("orders_before") != F.col("orders_after")))
