@@ -459,3 +459,112 @@ def late_event_restatement(spark: SparkSession, source_dir: str,
                       F.coalesce("orders_after", F.lit(0)).cast("bigint").alias("orders_after"))
     return out.filter((F.col("visits_before") != F.col("visits_after"))
                       | (F.col("orders_before") != F.col("orders_after")))
+
+
+# -- landing and streaming --------------------------------------------------
+
+def land_orders_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land every order drop into its run-date folder, rerun the first run
+    date, and read the tree back as lines."""
+    from ..sources.landing import land_order_drops, read_landed_lines
+
+    lake = run_lake(spark, "land_orders")
+    lines = order_lines(spark, source_dir)
+    land_order_drops(lines, lake.root)
+    first = _distinct_values(lines.select(run_date_of_col("file_path").alias("d")), "d")[:1]
+    land_order_drops(lines, lake.root, first)
+    return read_landed_lines(spark, lake.root)
+
+
+def run_date_of_col(c):
+    from ..sources.lines import run_date_of
+
+    return run_date_of(c)
+
+
+def land_events_json(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land typed events as JSON lines by local arrival date and read them back."""
+    from ..sources.landing import land_events_json as write_json, read_landed_events
+
+    lake = run_lake(spark, "land_events")
+    typed = typed_events(event_lines(spark, source_dir), lake.tz, keep=["arrival_ts"])
+    write_json(typed, lake.landing_events, lake.tz)
+    return read_landed_events(spark, lake.landing_events, lake.tz)
+
+
+def _land_events_before(spark, source_dir, lake, cutoff: str | None, after: bool = False):
+    from ..functions.parsing import parse_instant
+
+    lines = event_lines(spark, source_dir)
+    if cutoff is not None:
+        edge = parse_instant(F.lit(cutoff), "UTC")
+        lines = lines.filter(F.col("arrival_ts") >= edge if after else F.col("arrival_ts") < edge)
+    return land(lines, lake.root, path_col="delivery_file", time_col="arrival_ts")
+
+
+def stream_resume(spark: SparkSession, source_dir: str,
+                  cutoff: str = "2024-04-15T00:00:00Z") -> DataFrame:
+    """Ingest early files, stop, land the rest and resume twice with one checkpoint."""
+    lake = run_lake(spark, "stream_resume")
+    _land_events_before(spark, source_dir, lake, cutoff)
+    layers.load_bronze_events(spark, lake)
+    _land_events_before(spark, source_dir, lake, cutoff, after=True)
+    layers.load_bronze_events(spark, lake)
+    return layers.load_bronze_events(spark, lake)
+
+
+def stream_schema_merge(spark: SparkSession, source_dir: str,
+                        cutoff: str = "2024-04-15T03:00:00Z") -> DataFrame:
+    """Ingest early files with six fields, later files with referrer and
+    app_version added; earlier rows read NULL in the new columns."""
+    from ..schemas import WIDENED_EVENT_JSON_SCHEMA, WIDENED_EVENT_FIELDS
+    from ..streaming.ingest import ingest_events
+
+    lake = run_lake(spark, "schema_merge")
+    _land_events_before(spark, source_dir, lake, cutoff)
+    layers.load_bronze_events(spark, lake)
+    _land_events_before(spark, source_dir, lake, cutoff, after=True)
+    ingest_events(spark, lake.landing_events, lake.bronze_events, lake.checkpoint("bronze_events"),
+                  lake.tz, WIDENED_EVENT_JSON_SCHEMA, lake.fmt)
+    merged = layers.read_bronze_events(spark, lake, merge_schema=True)
+    from ..schemas import EVENT_FIELDS
+
+    return merged.select(*EVENT_FIELDS, *WIDENED_EVENT_FIELDS)
+
+
+def _landed_events(spark, source_dir, name):
+    lake = run_lake(spark, name)
+    _land_events_before(spark, source_dir, lake, None)
+    return lake
+
+
+def stream_hourly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ..streaming import reports
+
+    lake = _landed_events(spark, source_dir, "stream_hourly")
+    return reports.stream_hourly_counts(spark, lake.landing_events, lake.path("streams"), lake.tz)
+
+
+def stream_daily_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ..streaming import reports
+
+    lake = _landed_events(spark, source_dir, "stream_daily")
+    return reports.stream_daily_visits(spark, lake.landing_events, lake.path("streams"), lake.tz)
+
+
+def stream_session_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ..streaming import reports
+
+    lake = _landed_events(spark, source_dir, "stream_sessions")
+    return reports.stream_session_windows(spark, lake.landing_events, lake.path("streams"),
+                                          lake.tz)
+
+
+def stream_watermark_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ..streaming import reports
+
+    lake = _landed_events(spark, source_dir, "stream_watermark")
+    out = lake.path("streams", "deduplicated")
+    reports.stream_watermark_dedup(spark, lake.landing_events, out,
+                                   lake.checkpoint("watermark_dedup"), lake.tz)
+    return layers.read_table(spark, out, lake.fmt)

@@ -36,12 +36,13 @@ def _fs_and_root(root: str):
     return pafs.LocalFileSystem(), os.path.abspath(root)
 
 
-def _writer(root: str, newline: str):
+def _writer(root: str, newline: str, stamp: bool):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fs, base = _fs_and_root(root)
+        local = type(fs).__name__ == "LocalFileSystem"
         made: set[str] = set()
         out = []
-        current, last_no, parts, nbytes, nlines = None, None, [], 0, 0
+        current, last_no, parts, nbytes, nlines, mtime = None, None, [], 0, 0, None
 
         def flush():
             if current is None:
@@ -54,14 +55,19 @@ def _writer(root: str, newline: str):
             tmp = f"{folder}/.{uuid.uuid4().hex}.tmp"
             with fs.open_output_stream(tmp) as f:
                 f.write(b"".join(parts))
+            if stamp and local and mtime is not None:
+                os.utime(tmp, (mtime, mtime))
             fs.move(tmp, target)
             out.append((current, nlines, nbytes))
 
         for pdf in batches:
-            for path, no, line in zip(pdf["path"], pdf["no"], pdf["line"]):
+            stamps = pdf["stamp"] if stamp else [None] * len(pdf)
+            for path, no, line, ts in zip(pdf["path"], pdf["no"], pdf["line"], stamps):
                 if path != current:
                     flush()
-                    current, last_no, parts, nbytes, nlines = path, None, [], 0, 0
+                    current, last_no, parts, nbytes, nlines, mtime = path, None, [], 0, 0, None
+                if ts is not None and not pd.isna(ts):
+                    mtime = max(mtime or 0.0, float(ts))
                 if no == last_no:
                     continue  # a copy of the same physical line
                 last_no = no
@@ -77,7 +83,7 @@ def _writer(root: str, newline: str):
 
 def land_lines(df: DataFrame, root: str, path_col: str = "file_path",
                line_no_col: str = "line_no", line_col: str = "line",
-               newline: str = "\n") -> DataFrame:
+               newline: str = "\n", time_col: str | None = None) -> DataFrame:
     """Write each file of a line table under ``root`` and return a manifest.
 
     ``path_col`` is the file's path relative to ``root``; lines are written in
@@ -87,13 +93,16 @@ def land_lines(df: DataFrame, root: str, path_col: str = "file_path",
 
     Returns the lazy manifest (file_path, lines, bytes): the files are written
     when it is evaluated, once per evaluation.  :func:`land` evaluates it once
-    and returns only totals.
+    and returns only totals.  With ``time_col`` (a timestamp) a file on a
+    local filesystem gets its latest value as modification time, so file
+    streams pick files up in landing order.
     """
-    rows = (df.select(F.col(path_col).alias("path"), F.col(line_no_col).alias("no"),
-                      F.col(line_col).alias("line"))
-            .repartition("path")
-            .sortWithinPartitions("path", "no"))
-    return rows.mapInPandas(_writer(root, newline), MANIFEST_SCHEMA)
+    cols = [F.col(path_col).alias("path"), F.col(line_no_col).alias("no"),
+            F.col(line_col).alias("line")]
+    if time_col:
+        cols.append((F.unix_micros(time_col) / F.lit(1e6)).alias("stamp"))
+    rows = df.select(*cols).repartition("path").sortWithinPartitions("path", "no")
+    return rows.mapInPandas(_writer(root, newline, bool(time_col)), MANIFEST_SCHEMA)
 
 
 def land(df: DataFrame, root: str, **kwargs) -> dict:
