@@ -25,9 +25,22 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.save(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any filesystem Spark can reach."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema=None,
                merge_schema: bool = False) -> DataFrame:
-    """Read the current rows of a stored table by location."""
+    """Read the current rows of a stored table by location.
+
+    A table that was never written (an ingest that found no files) reads as
+    empty when its schema is given.
+    """
+    if schema is not None and not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
