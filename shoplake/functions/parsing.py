@@ -46,21 +46,24 @@ def parse_instant(c, tz: str) -> Column:
 
     Text with 'Z' or an offset is that instant; offset-free text is the wall
     clock in ``tz``.  Anything else (including impossible dates) is NULL.
+    One regular expression validates the text; the fields then sit at fixed
+    positions and are cut out with substrings.
     """
     c = _col(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, DATETIME_TEXT, i)
-
-    fraction = part(7)
-    seconds = F.concat(part(6), fraction).cast("decimal(8,6)")
-    offset = part(8)
-    zone = (F.when(offset == "", F.lit(tz))
-            .when(offset == "Z", F.lit("UTC"))
+    n = F.length(c)
+    offset_len = (F.when(c.endswith("Z"), F.lit(1))
+                  .when(F.substring(c, -6, 1).isin("+", "-"), F.lit(6))
+                  .otherwise(F.lit(0)))
+    offset = F.substring(c, n - offset_len + 1, 6)
+    fraction = F.substring(c, F.lit(20), n - offset_len - 19)
+    seconds = F.concat(F.substring(c, 18, 2), fraction).cast("decimal(8,6)")
+    zone = (F.when(offset_len == 0, F.lit(tz))
+            .when(offset_len == 1, F.lit("UTC"))
             .otherwise(offset))
     stamp = F.try_make_timestamp(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        part(4).cast("int"), part(5).cast("int"), seconds, zone)
+        F.substring(c, 1, 4).cast("int"), F.substring(c, 6, 2).cast("int"),
+        F.substring(c, 9, 2).cast("int"), F.substring(c, 12, 2).cast("int"),
+        F.substring(c, 15, 2).cast("int"), seconds, zone)
     return F.when(c.rlike(DATETIME_TEXT), stamp)
 
 
