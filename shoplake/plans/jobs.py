@@ -44,6 +44,13 @@ def typed_orders_of(spark: SparkSession, source_dir: str) -> DataFrame:
     return typed_orders(order_lines(spark, source_dir))
 
 
+def bronze_orders_of(spark: SparkSession, source_dir: str, **kwargs) -> DataFrame:
+    """Typed orders as the bronze table holds them: one row per physical line
+    (copies of a line, equal in file and line number, are one line)."""
+    lines = order_lines(spark, source_dir).dropDuplicates(["file_path", "line_no"])
+    return typed_orders(lines, **kwargs)
+
+
 def typed_events_of(spark: SparkSession, source_dir: str, tz: str = PIPELINE_TZ) -> DataFrame:
     return typed_events(event_lines(spark, source_dir), tz)
 
@@ -163,7 +170,7 @@ def sorted_preview(spark: SparkSession, source_dir: str, n: int = 20) -> DataFra
     """The first ``n`` typed orders by date, numeric id, then all columns."""
     from pyspark.sql import Window
 
-    typed = typed_orders_of(spark, source_dir)
+    typed = bronze_orders_of(spark, source_dir)
     numeric = F.when(F.col("order_id").rlike(r"^[0-9]+$"),
                      F.col("order_id").try_cast("decimal(38,0)"))
     order = [F.col("order_date").asc_nulls_last(), numeric.asc_nulls_last(),
@@ -317,7 +324,7 @@ def fact_reconciliation(spark: SparkSession, source_dir: str,
 # -- feed quality and delivery ----------------------------------------------
 
 def data_quality_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return feeds.data_quality_orders(typed_orders(order_lines(spark, source_dir), keep_text=True))
+    return feeds.data_quality_orders(bronze_orders_of(spark, source_dir, keep_text=True))
 
 
 def data_quality_events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -327,8 +334,7 @@ def data_quality_events(spark: SparkSession, source_dir: str) -> DataFrame:
 def orders_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine failing typed orders; valid rows go on to silver orders."""
     lake = run_lake(spark, "orders_quarantine")
-    typed = typed_orders(order_lines(spark, source_dir), keep=["file_path", "line_no"],
-                         keep_text=True)
+    typed = bronze_orders_of(spark, source_dir, keep=["file_path", "line_no"], keep_text=True)
     valid, bad = feeds.split_orders(typed)
     layers.write_table(bad, lake.quarantine_orders, fmt=lake.fmt)
     layers.write_table(clean_orders(valid), lake.silver_orders, ["year", "month", "day"], lake.fmt)
