@@ -15,12 +15,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import PIPELINE_TZ, Lake, run_lake
+from ..functions.parsing import parse_instant
+from ..schemas import EVENT_FIELDS, WIDENED_EVENT_FIELDS, WIDENED_EVENT_JSON_SCHEMA
 from ..sources.files import land
-from ..sources.lines import DELIVERY_FAILURES, EVENT_LINES, ORDER_LINES, read_line_table, \
+from ..sources.landing import land_events_json as write_events_json
+from ..sources.landing import land_order_drops, read_landed_events, read_landed_lines
+from ..streaming import reports
+from ..streaming.ingest import ingest_events
+from ..sources.lines import DELIVERY_FAILURES, EVENT_LINES, ORDER_LINES, read_line_table, run_date_of, \
     typed_events, typed_orders
 from . import changes, customers, feeds, layers, traffic
 from .conversion import daily_conversion as conversion_fact
@@ -55,6 +61,14 @@ def typed_events_of(spark: SparkSession, source_dir: str, tz: str = PIPELINE_TZ)
     return typed_events(event_lines(spark, source_dir), tz)
 
 
+def bronze_events_of(spark: SparkSession, source_dir: str, tz: str = PIPELINE_TZ,
+                     **kwargs) -> DataFrame:
+    """Typed events as the bronze table holds them: one row per physical line
+    (copies of a line, equal in delivery file and line number, are one line)."""
+    lines = event_lines(spark, source_dir).dropDuplicates(["delivery_file", "line_no"])
+    return typed_events(lines, tz, **kwargs)
+
+
 def silver_orders_of(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean_orders(typed_orders_of(spark, source_dir))
 
@@ -124,8 +138,8 @@ def silver_events(spark: SparkSession, source_dir: str) -> DataFrame:
 def silver_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Both silver rebuilds from stored bronze tables: (table_name, rows)."""
     lake = run_lake(spark, "silver_build")
-    layers.write_table(typed_orders_of(spark, source_dir), lake.bronze_orders, fmt=lake.fmt)
-    layers.write_table(typed_events_of(spark, source_dir, lake.tz), lake.bronze_events,
+    layers.write_table(bronze_orders_of(spark, source_dir), lake.bronze_orders, fmt=lake.fmt)
+    layers.write_table(bronze_events_of(spark, source_dir, lake.tz), lake.bronze_events,
                        fmt=lake.fmt)
     return layers.build_silver(spark, lake)
 
@@ -168,8 +182,6 @@ def _orders(spark, source_dir):
 
 def sorted_preview(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` typed orders by date, numeric id, then all columns."""
-    from pyspark.sql import Window
-
     typed = bronze_orders_of(spark, source_dir)
     numeric = F.when(F.col("order_id").rlike(r"^[0-9]+$"),
                      F.col("order_id").try_cast("decimal(38,0)"))
@@ -371,7 +383,7 @@ def failed_delivery_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def failed_delivery_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recover events only found in failed deliveries and append them to bronze."""
     lake = run_lake(spark, "failed_delivery_replay")
-    typed = typed_events_of(spark, source_dir, lake.tz)
+    typed = bronze_events_of(spark, source_dir, lake.tz)
     layers.write_table(typed, lake.bronze_events, fmt=lake.fmt)
     bronze = layers.read_bronze_events(spark, lake)
     recovered = feeds.recover_failed_events(
@@ -442,8 +454,6 @@ def late_event_restatement(spark: SparkSession, source_dir: str,
                            cutoff: str = "2024-05-01T03:00:00Z",
                            as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Fact before and after late event files land: the days that changed."""
-    from ..functions.parsing import parse_instant
-
     lake = run_lake(spark, "late_events")
     lines = event_lines(spark, source_dir)
     early = lines.filter(F.col("arrival_ts") < parse_instant(F.lit(cutoff), "UTC"))
@@ -472,35 +482,23 @@ def late_event_restatement(spark: SparkSession, source_dir: str,
 def land_orders_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land every order drop into its run-date folder, rerun the first run
     date, and read the tree back as lines."""
-    from ..sources.landing import land_order_drops, read_landed_lines
-
     lake = run_lake(spark, "land_orders")
     lines = order_lines(spark, source_dir)
     land_order_drops(lines, lake.root)
-    first = _distinct_values(lines.select(run_date_of_col("file_path").alias("d")), "d")[:1]
+    first = _distinct_values(lines.select(run_date_of("file_path").alias("d")), "d")[:1]
     land_order_drops(lines, lake.root, first)
     return read_landed_lines(spark, lake.root)
 
 
-def run_date_of_col(c):
-    from ..sources.lines import run_date_of
-
-    return run_date_of(c)
-
-
 def land_events_json(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land typed events as JSON lines by local arrival date and read them back."""
-    from ..sources.landing import land_events_json as write_json, read_landed_events
-
     lake = run_lake(spark, "land_events")
-    typed = typed_events(event_lines(spark, source_dir), lake.tz, keep=["arrival_ts"])
-    write_json(typed, lake.landing_events, lake.tz)
+    typed = bronze_events_of(spark, source_dir, lake.tz, keep=["arrival_ts"])
+    write_events_json(typed, lake.landing_events, lake.tz)
     return read_landed_events(spark, lake.landing_events, lake.tz)
 
 
 def _land_events_before(spark, source_dir, lake, cutoff: str | None, after: bool = False):
-    from ..functions.parsing import parse_instant
-
     lines = event_lines(spark, source_dir)
     if cutoff is not None:
         edge = parse_instant(F.lit(cutoff), "UTC")
@@ -523,9 +521,6 @@ def stream_schema_merge(spark: SparkSession, source_dir: str,
                         cutoff: str = "2024-04-15T03:00:00Z") -> DataFrame:
     """Ingest early files with six fields, later files with referrer and
     app_version added; earlier rows read NULL in the new columns."""
-    from ..schemas import WIDENED_EVENT_JSON_SCHEMA, WIDENED_EVENT_FIELDS
-    from ..streaming.ingest import ingest_events
-
     lake = run_lake(spark, "schema_merge")
     _land_events_before(spark, source_dir, lake, cutoff)
     layers.load_bronze_events(spark, lake)
@@ -533,8 +528,6 @@ def stream_schema_merge(spark: SparkSession, source_dir: str,
     ingest_events(spark, lake.landing_events, lake.bronze_events, lake.checkpoint("bronze_events"),
                   lake.tz, WIDENED_EVENT_JSON_SCHEMA, lake.fmt)
     merged = layers.read_bronze_events(spark, lake, merge_schema=True)
-    from ..schemas import EVENT_FIELDS
-
     return merged.select(*EVENT_FIELDS, *WIDENED_EVENT_FIELDS)
 
 
@@ -545,30 +538,22 @@ def _landed_events(spark, source_dir, name):
 
 
 def stream_hourly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    from ..streaming import reports
-
     lake = _landed_events(spark, source_dir, "stream_hourly")
     return reports.stream_hourly_counts(spark, lake.landing_events, lake.path("streams"), lake.tz)
 
 
 def stream_daily_visits(spark: SparkSession, source_dir: str) -> DataFrame:
-    from ..streaming import reports
-
     lake = _landed_events(spark, source_dir, "stream_daily")
     return reports.stream_daily_visits(spark, lake.landing_events, lake.path("streams"), lake.tz)
 
 
 def stream_session_windows(spark: SparkSession, source_dir: str) -> DataFrame:
-    from ..streaming import reports
-
     lake = _landed_events(spark, source_dir, "stream_sessions")
     return reports.stream_session_windows(spark, lake.landing_events, lake.path("streams"),
                                           lake.tz)
 
 
 def stream_watermark_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
-    from ..streaming import reports
-
     lake = _landed_events(spark, source_dir, "stream_watermark")
     out = lake.path("streams", "deduplicated")
     reports.stream_watermark_dedup(spark, lake.landing_events, out,
