@@ -28,7 +28,7 @@ from ..streaming import reports
 from ..streaming.ingest import ingest_events
 from ..sources.lines import DELIVERY_FAILURES, EVENT_LINES, ORDER_LINES, read_line_table, run_date_of, \
     typed_events, typed_orders
-from . import changes, customers, feeds, layers, traffic
+from . import changes, customers, feeds, layers, models, traffic
 from .conversion import daily_conversion as conversion_fact
 from .refine import clean_events, clean_orders
 
@@ -559,3 +559,17 @@ def stream_watermark_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     reports.stream_watermark_dedup(spark, lake.landing_events, out,
                                    lake.checkpoint("watermark_dedup"), lake.tz)
     return layers.read_table(spark, out, lake.fmt)
+
+
+# -- models -----------------------------------------------------------------
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.customer_segments(_orders(spark, source_dir))
+
+
+def daily_orders_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.daily_orders_forecast(_orders(spark, source_dir), _events(spark, source_dir))
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.product_recommendations(_events(spark, source_dir))

@@ -30,16 +30,20 @@ def read_landed_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_text_tree(spark, root)
 
 
-def land_events_json(events: DataFrame, root: str, tz: str = PIPELINE_TZ) -> None:
+def land_events_json(events: DataFrame, root: str, tz: str = PIPELINE_TZ,
+                     max_records_per_file: int | None = None) -> None:
     """Append typed events with ``arrival_ts`` as uncompressed JSON lines, one
     folder per local arrival date; event_time is written as local wall-clock
-    text with microseconds so reading it back loses nothing."""
+    text with microseconds so reading it back loses nothing.
+    ``max_records_per_file`` bounds each landed file, as a delivery buffer does."""
     out = events.select(
         local_date("arrival_ts", tz).alias("arrival_date"),
         local_time_text("event_time", tz).alias("event_time"),
         *[F.col(c) for c in EVENT_FIELDS if c != "event_time"])
-    (out.write.mode("append").partitionBy("arrival_date")
-     .option("compression", "none").json(root))
+    writer = out.write.mode("append").partitionBy("arrival_date").option("compression", "none")
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", max_records_per_file)
+    writer.json(root)
 
 
 def read_landed_events(spark: SparkSession, root: str, tz: str = PIPELINE_TZ) -> DataFrame:

@@ -48,6 +48,17 @@ def run_date_of(path) -> Column:
     return parse_date(text)
 
 
+def parsed_once(df: DataFrame, keep: list[str], parsed: Column) -> DataFrame:
+    """Expand a parsed struct into columns, parsed exactly once per row.
+
+    Without this, the optimizer substitutes the parser expression into every
+    later use of its fields when it pushes filters and merges projections,
+    and each use re-parses the line.  Expanding through a generator keeps the
+    parse in one place; later filters stop above it.
+    """
+    return df.select(*keep, F.inline(F.array(parsed)))
+
+
 def csv_fields(line) -> Column:
     """One CSV line split into the five order fields by position.
 
@@ -75,9 +86,9 @@ def typed_orders(order_lines: DataFrame, keep: list[str] | None = None,
     ``keep_text`` adds the untyped fields as ``<field>_text``.
     """
     keep = keep or []
-    rows = order_data_lines(order_lines).select(*keep, csv_fields("line").alias("f"))
-    text = [F.col(f"f.{n}").alias(f"{n}_text") for n in ORDER_FIELDS] if keep_text else []
-    return rows.select(*keep, *typed_order_columns("f."), *text)
+    rows = parsed_once(order_data_lines(order_lines), keep, csv_fields("line"))
+    text = [F.col(n).alias(f"{n}_text") for n in ORDER_FIELDS] if keep_text else []
+    return rows.select(*keep, *typed_order_columns(), *text)
 
 
 def typed_order_columns(prefix: str = "") -> list[Column]:
@@ -116,7 +127,8 @@ def typed_events(event_lines: DataFrame, tz: str = PIPELINE_TZ,
     is typed by :func:`parse_instant`.  ``keep`` carries source columns along.
     """
     keep = keep or []
-    rows = event_data_lines(event_lines).select(*keep, F.from_json("line", schema).alias("j"))
+    rows = parsed_once(event_data_lines(event_lines), keep, F.from_json("line", schema))
+    rows = rows.select(*keep, F.struct(*[f.name for f in schema.fields]).alias("j"))
     extra = [F.col(f"j.{f.name}").alias(f.name) for f in schema.fields
              if f.name not in EVENT_FIELDS]
     return rows.select(*keep, *typed_event_columns("j", tz), *extra)

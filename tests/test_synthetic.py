@@ -1,0 +1,30 @@
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from shoplake.sources.lines import typed_orders
+from shoplake.sources.synthetic import as_order_lines, generate_events, generate_orders
+
+
+def test_orders_are_seeded_and_in_range(spark):
+    a = generate_orders(spark, dt.date(2024, 3, 5), days=3, per_day=50, seed=7)
+    b = generate_orders(spark, dt.date(2024, 3, 5), days=3, per_day=50, seed=7)
+    assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
+    c = generate_orders(spark, dt.date(2024, 3, 5), days=3, per_day=50, seed=8)
+    assert sorted(map(str, a.collect())) != sorted(map(str, c.collect()))
+    typed = typed_orders(as_order_lines(a, dt.date(2024, 3, 6)))
+    stats = typed.agg(F.min("order_date"), F.max("order_date"), F.min("total_amount"),
+                      F.max("total_amount"), F.count("total_amount"), F.count("*")).first()
+    assert stats[0] == dt.date(2024, 3, 3) and stats[1] == dt.date(2024, 3, 5)
+    assert 30 <= stats[2] and stats[3] <= 600 and stats[4] == stats[5] == 150
+    first = typed.filter(F.col("order_id") == "1").first()
+    assert first["order_date"] == dt.date(2024, 3, 5)
+
+
+def test_events_share_one_time_per_day(spark):
+    ev = generate_events(spark, dt.datetime(2024, 3, 5, 10, 0, 0, 123456), days=2, per_day=40, seed=1)
+    times = sorted(r[0] for r in ev.select("event_time").distinct().collect())
+    assert times == ["2024-03-04T10:00:00.123456", "2024-03-05T10:00:00.123456"]
+    r = ev.agg(F.min("customer_id"), F.max("customer_id")).first()
+    assert 100 <= r[0] and r[1] <= 999
+    assert ev.filter(~F.col("session_id").rlike(r"^sess-\d{6}$")).count() == 0
