@@ -28,7 +28,7 @@ from ..streaming import reports
 from ..streaming.ingest import ingest_events
 from ..sources.lines import DELIVERY_FAILURES, EVENT_LINES, ORDER_LINES, read_line_table, run_date_of, \
     typed_events, typed_orders
-from . import changes, customers, feeds, layers, models, traffic
+from . import attribution, changes, customers, feeds, layers, models, traffic
 from .conversion import daily_conversion as conversion_fact
 from .refine import clean_events, clean_orders
 
@@ -573,3 +573,12 @@ def daily_orders_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.product_recommendations(_events(spark, source_dir))
+
+
+def markov_channel_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return attribution.markov_channel_attribution(_orders(spark, source_dir),
+                                                  _events(spark, source_dir))
+
+
+def conversion_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.conversion_propensity(_orders(spark, source_dir), _events(spark, source_dir))
