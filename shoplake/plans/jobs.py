@@ -183,8 +183,8 @@ def _orders(spark, source_dir):
 def sorted_preview(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` typed orders by date, numeric id, then all columns."""
     typed = bronze_orders_of(spark, source_dir)
-    numeric = F.when(F.col("order_id").rlike(r"^[0-9]+$"),
-                     F.col("order_id").try_cast("decimal(38,0)"))
+    id_text = F.regexp_replace("order_id", r"^\s+|\s+$", "")
+    numeric = F.when(id_text.rlike(r"^[0-9]+$"), id_text.try_cast("decimal(38,0)"))
     order = [F.col("order_date").asc_nulls_last(), numeric.asc_nulls_last(),
              F.col("order_id").asc_nulls_last(), F.col("customer_id").asc_nulls_last(),
              F.col("sales_channel").asc_nulls_last(), F.col("total_amount").asc_nulls_last()]
@@ -582,3 +582,7 @@ def markov_channel_attribution(spark: SparkSession, source_dir: str) -> DataFram
 
 def conversion_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.conversion_propensity(_orders(spark, source_dir), _events(spark, source_dir))
+
+
+def event_sample_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.event_sample_by_day(_events(spark, source_dir))

@@ -327,3 +327,12 @@ def channel_device_pivot(events: DataFrame) -> DataFrame:
 def hourly_window_start(ts, tz: str = PIPELINE_TZ):
     """Instant at which the local hour of ``ts`` began."""
     return instant_of_local(F.date_trunc("hour", local_datetime(ts, tz)), tz)
+
+
+def event_sample_by_day(events: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A reproducible sample of silver events: each row is kept independently
+    with probability ``fraction``, decided by a seeded hash of its event key,
+    so every day is sampled in proportion and reruns keep the same rows."""
+    buckets = 1_000_000
+    h = F.xxhash64(F.lit(seed), "event_time", "customer_id", "page", "session_id")
+    return events.filter(F.pmod(h, F.lit(buckets)) < F.lit(int(round(fraction * buckets))))

@@ -106,3 +106,17 @@ def test_quality_rows(spark, sample_dir):
     rejects = feeds.reject_lines(jobs.event_lines(spark, sample_dir))
     unparseable = rejects.filter(F.col("error_type") == "unparseable").count()
     assert unparseable == dq["_line"]["invalid"]
+
+
+def test_event_sample_is_seeded_and_proportional(spark, silver):
+    events, _ = silver
+    a = traffic.event_sample_by_day(events, seed=1)
+    b = traffic.event_sample_by_day(events, seed=1)
+    assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
+    per_day = {r["event_date"]: r["n"] for r in
+               events.groupBy("event_date").agg(F.count(F.lit(1)).alias("n")).collect()}
+    kept = {r["event_date"]: r["n"] for r in
+            a.groupBy("event_date").agg(F.count(F.lit(1)).alias("n")).collect()}
+    for day, n in per_day.items():
+        k = kept.get(day, 0)
+        assert abs(k - 0.01 * n) <= 4 * (0.01 * n) ** 0.5 + 2
