@@ -17,7 +17,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..config import Lake
 from ..schemas import FACT_SCHEMA, SILVER_EVENT_SCHEMA, SILVER_ORDER_SCHEMA, TYPED_EVENT_SCHEMA, \

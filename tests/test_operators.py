@@ -6,7 +6,6 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from shoplake.operators.dedup import deduplicate
 from shoplake.operators.graph import connected_components, pagerank
