@@ -149,7 +149,7 @@ def refresh_end_to_end(spark: SparkSession, source_dir: str,
     """Landing files through bronze, silver and gold; returns the stored fact."""
     lake = run_lake(spark, "refresh")
     land_feeds(spark, source_dir, lake)
-    return layers.refresh(spark, lake, as_of, database=None)
+    return layers.refresh(spark, lake, as_of, database="lake")
 
 
 def fact_snapshot_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:
