@@ -1,6 +1,6 @@
 """Lake layout and session-derived locations.
 
-The reference zone of the shop is America/Sao_Paulo: offset-free event times
+The shop's home zone is America/Sao_Paulo: offset-free event times
 are wall-clock times there, and every local date (event date, arrival date,
 run date) is taken in it.
 """

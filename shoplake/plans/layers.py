@@ -7,7 +7,7 @@
 * gold: the daily conversion fact overwrites a table partitioned by run date,
   so the live table holds the latest run only.
 
-Failure order follows the layer contracts: bronze loads events even when the
+Failure order: bronze loads events even when the
 orders load fails and raises the first error at the end; silver skips the
 events rebuild when orders fail; the refresh stops at the first failed layer.
 """
