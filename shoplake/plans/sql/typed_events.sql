@@ -3,13 +3,13 @@
 -- JSON integer in 32-bit range; offset-free times are wall clock in
 -- America/Sao_Paulo, 'Z' and +hh:mm offsets are honoured.
 event_data AS (
-    SELECT delivery_file, line_no, arrival_ts,
+    SELECT delivery_file, line_no, arrival_ts, line,
            CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN line END AS j
     FROM event_lines
     WHERE delivery_file LIKE '%.json' AND NOT regexp_matches(line, '^[ \t\r\n]*$')
 ),
 event_text AS (
-    SELECT delivery_file, line_no, arrival_ts, j,
+    SELECT delivery_file, line_no, arrival_ts, line, j,
            j ->> '$.event_time' AS t,
            CASE WHEN json_type(j, '$.customer_id') IN ('BIGINT', 'UBIGINT')
                  AND TRY_CAST(j ->> '$.customer_id' AS HUGEINT) BETWEEN -2147483648 AND 2147483647
@@ -19,7 +19,7 @@ event_text AS (
     FROM event_data
 ),
 typed_events AS (
-    SELECT delivery_file, line_no, arrival_ts, j, t AS event_time_text,
+    SELECT delivery_file, line_no, arrival_ts, line, j, t AS event_time_text,
            CASE
              WHEN NOT regexp_matches(t, '^\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?$')
                THEN NULL
