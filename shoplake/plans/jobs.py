@@ -460,9 +460,10 @@ def late_event_restatement(spark: SparkSession, source_dir: str,
     land(order_lines(spark, source_dir), lake.root, path_col="file_path")
     land(early, lake.root, path_col="delivery_file")
     before = layers.refresh(spark, lake, as_of, database=None)
+    # A reliable checkpoint, not a cache: overwriting the gold path below
+    # would refresh a cache that reads it.
     before = before.select("event_date", F.col("daily_visits").alias("visits_before"),
-                           F.col("daily_orders").alias("orders_before")).cache()
-    before.count()
+                           F.col("daily_orders").alias("orders_before")).checkpoint()
     land(lines, lake.root, path_col="delivery_file")
     after = layers.refresh(spark, lake, as_of, database=None).select(
         "event_date", F.col("daily_visits").alias("visits_after"),

@@ -120,3 +120,10 @@ def test_event_sample_is_seeded_and_proportional(spark, silver):
     for day, n in per_day.items():
         k = kept.get(day, 0)
         assert abs(k - 0.01 * n) <= 4 * (0.01 * n) ** 0.5 + 2
+
+
+def test_late_files_restate_earlier_days(spark, sample_dir):
+    rows = jobs.late_event_restatement(spark, sample_dir).collect()
+    assert rows
+    assert all(r["visits_after"] >= r["visits_before"] for r in rows)
+    assert any(r["visits_before"] > 0 and r["visits_after"] > r["visits_before"] for r in rows)
