@@ -445,8 +445,10 @@ def incremental_daily_conversion(spark: SparkSession, source_dir: str,
     """Refresh the fact batch by batch, recomputing only touched event dates."""
     lake = run_lake(spark, "incremental_fact")
     rows = _arrivals(spark, source_dir, lake.tz).cache()
+    # Every batch reads the orders again; clean them once.
+    orders = _orders(spark, source_dir).cache()
     fact = changes.incremental_daily_conversion(
-        rows, _orders(spark, source_dir), _distinct_values(rows, "arrival_date"), as_of, lake.tz)
+        rows, orders, _distinct_values(rows, "arrival_date"), as_of, lake.tz)
     return layers.publish_fact(spark, lake, fact)
 
 
