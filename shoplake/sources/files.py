@@ -120,7 +120,9 @@ def read_text_tree(spark: SparkSession, root: str, glob: str | None = None) -> D
 
     ``file_path`` is relative to ``root``.  Each file is read whole and split
     on newlines; a trailing newline ends the last line rather than starting
-    an empty one.
+    an empty one.  Line numbers need a file's lines in order, so one task
+    reads one file: meant for landing files, which the delivery buffer and
+    export drops keep bounded, not for arbitrarily large files.
     """
     reader = spark.read.option("wholetext", True).option("recursiveFileLookup", True)
     if glob:
