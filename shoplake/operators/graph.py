@@ -15,37 +15,48 @@ from pyspark.sql import functions as F
 from ..config import shared_dir
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
-                         max_rounds: int = 200, checkpoint_every: int = 4) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """(node, component): the smallest node id of each node's component.
 
-    ``edges`` has columns (src, dst), undirected; ``nodes`` (node) adds
-    isolated nodes.  Min-label propagation with pointer jumping: each round
-    every node takes the smallest label among itself and its neighbours, then
-    the label of its label.
+    ``edges`` has columns (src, dst), undirected; ``nodes`` (node) adds isolated
+    nodes.  Rounds of large stars and small stars: every node's larger, then its
+    smaller neighbours are linked to the smallest of them, until each component is
+    one star around its smallest node.  Minima are summed before the shuffle and a
+    round never links more pairs than it reads, so one component may hold most nodes.
     """
     shared_dir(edges.sparkSession)
-    und = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    ids = und.select(F.col("src").alias("node"))
+
+    def minima(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("u").agg(F.min("v").alias("m"))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return pairs.filter("u <> v").distinct()
+
+    def one_round(stars: DataFrame) -> DataFrame:
+        both = stars.unionAll(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large = both.join(minima(both), "u").filter("v > u").select(
+            F.col("v").alias("u"), F.least("u", "m").alias("v"))
+        large = linked(large)
+        small = large.join(minima(large), "u")
+        return linked(small.select(F.explode(F.array(
+            F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
+            .select("e.*"))
+
+    def state(stars: DataFrame) -> tuple:
+        return tuple(stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+    stars = linked(edges.filter("src IS NOT NULL AND dst IS NOT NULL").select(
+        F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))).checkpoint()
+    before, now = None, state(stars)
+    while now != before:
+        stars = one_round(stars).checkpoint()
+        before, now = now, state(stars)
+    known = stars.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    roots = edges.select(F.explode(F.array("src", "dst")).alias("node"))
     if nodes is not None:
-        ids = ids.unionByName(nodes.select("node"))
-    labels = ids.distinct().withColumn("label", F.col("node")).checkpoint()
-    for i in range(max_rounds):
-        offered = (und.join(labels, und["src"] == labels["node"])
-                   .select(und["dst"].alias("node"), labels["label"]))
-        best = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        hop = best.select(F.col("node").alias("h_node"), F.col("label").alias("h_label"))
-        jumped = (best.join(hop, best["label"] == hop["h_node"], "left")
-                  .select("node", F.least("label", F.coalesce("h_label", "label")).alias("label")))
-        jumped = jumped.checkpoint() if (i + 1) % checkpoint_every == 0 else jumped.cache()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels.unpersist()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+        roots = roots.unionByName(nodes.select("node"))
+    return (roots.filter("node IS NOT NULL").distinct().join(known, "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component")))
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
