@@ -7,6 +7,7 @@ run date) is taken in it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from dataclasses import dataclass
 
@@ -19,19 +20,21 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs that must cut lineage or write intermediate tables put them here, so
-    they survive executor loss.  The folder must be set by whoever runs the
-    session; nothing here falls back to a machine-local folder.
+    they survive executor loss.  On a cluster the setting is required.  In local mode,
+    where driver and executors are one process, a session without it gets a new
+    temporary folder.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            sc.setCheckpointDir(path)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(HDFS, S3, ...) before running shoplake jobs")
+        if not path and sc.master.startswith("local") and not sc.master.startswith("local-cluster"):
+            path = tempfile.mkdtemp(prefix="run-")
+        if not path:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(HDFS, S3, ...) before running shoplake jobs")
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
