@@ -2,11 +2,11 @@
 
 Documents with equal sets are one class.  Of each class the lowest hashes of its set (a
 sketch) are enough to say which others can be similar, and classes that share too few
-of them with any other are settled at once.  The rest are joined with a token-group
-matrix: similar classes are first gathered into groups around a common member; a
-table of tokens by group then shows which groups a class may still belong to, and only
-those are opened.  Within an open group, the union of its members' n-grams bounds the
-overlap before single members are compared.  Every link is checked on whole sets.
+of them with any other are settled at once.  The rest are first linked to common
+members, then joined by a token-group matrix: similar classes form groups, a table of
+tokens by group shows which groups may hold similar members, and only those are opened.
+Within an open group, the union of its members' n-grams bounds the overlap before single
+members are compared.  Every link is checked on whole sets.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
@@ -121,8 +121,9 @@ def star_links(tokens: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "src").join(right, "dst").filter(similar(shared, F.size("x"), F.size("y"))).select("src", "dst")
 
 
-def open_group(key, members: pa.Table, queries: pa.Table) -> pa.Table:
-    """One link of each query to a similar member of a group, if it has one."""
+def open_groups(key, members: pa.Table, queries: pa.Table) -> pa.Table:
+    """Links between the members of two groups: for each query of the second, one to each
+    component of the first that it belongs to."""
     links = []
     if members.num_rows and queries.num_rows:
         sets = members["set"].combine_chunks()
@@ -130,43 +131,44 @@ def open_group(key, members: pa.Table, queries: pa.Table) -> pa.Table:
         owner = np.repeat(np.arange(len(sizes)), sizes)
         order = np.argsort(flat, kind="stable")
         flat, owner = flat[order], owner[order]
-        ids = members["id"].to_pylist()
-        for query, values in zip(queries["q_id"].to_pylist(), queries["q_set"]):
+        ids, components = members["id"].to_numpy(), members["component"].to_numpy()
+        for query, component, values in zip(queries["q_id"].to_pylist(), queries["q_component"].to_pylist(), queries["q_set"]):
             own = values.values.to_numpy()
             low, high = np.searchsorted(flat, own, "left"), np.searchsorted(flat, own, "right")
             if 100 * np.count_nonzero(high > low) < SIMILARITY * len(own):  # the union holds too little of it
                 continue
             shared = np.bincount(np.concatenate([owner[a:b] for a, b in zip(low, high) if b > a]), minlength=len(sizes))
-            found = np.flatnonzero(similar(shared, len(own), sizes))
-            if len(found):
-                links.append((query, ids[found[0]]))
+            found = np.flatnonzero(similar(shared, len(own), sizes) & (components != component))
+            for at in found[np.unique(components[found], return_index=True)[1]]:
+                links.append((query, int(ids[at])))
     return pa.table({"src": pa.array([x for x, _ in links], pa.int64()), "dst": pa.array([y for _, y in links], pa.int64())})
 
 
-def group_links(tokens: DataFrame, groups: DataFrame, sets: DataFrame, block: int = 128) -> DataFrame:
-    """Links between classes of different ``groups`` (node, component).
+def group_links(tokens: DataFrame, components: DataFrame, sets: DataFrame, members: int = 256) -> DataFrame:
+    """Links between classes that are still in different ``components`` (node, component).
 
-    The matrix holds each token once per group.  A class is a query to the groups
-    that share a token with it and are larger than its own (of equal ones, to
-    that with the smaller id); groups are opened in blocks of members.
+    A class joins the group of its most common token, which its near copies share; a group
+    holds about ``members`` at most.  The matrix has each token once per group, so two
+    groups meet because they share a token, however many members hold it.  They are
+    opened unless links already join all members of both.
     """
-    sized = groups.join(groups.groupBy("component").agg(F.count(F.lit(1)).alias("members")), "component")
-    held = tokens.join(sized, tokens["id"] == sized["node"]).select(
-        "token", "id", F.struct("members", (-F.col("component")).alias("order")).alias("rank"), "component")
-    matrix = held.select("token", F.col("rank").alias("to_rank"), F.col("component").alias("to")).distinct()
-    several = matrix.groupBy("token").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("token")
-    queries = (held.join(several, "token").join(matrix, "token").filter(F.col("rank") < F.col("to_rank"))
-               .select("id", "to").distinct())
-    queries = stored(queries.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(16))), "queries")
-    wanted = queries.select("to", "part").distinct()
-    members = (groups.join(small(wanted.select("to").distinct()), F.col("component") == F.col("to"), "left_semi")
-               .withColumn("block", F.floor(F.row_number().over(Window.partitionBy("component").orderBy("node")) / block)))
-    keys = ["to", "block", "part"]
-    members = stored(members.join(wanted, F.col("component") == F.col("to")).select(*keys, F.col("node").alias("id")), "members")
-    asked = queries.join(members.select(*keys).distinct(), ["to", "part"]).join(sets, "id").select(*keys, "id", "set")
-    # New names for the same columns keep the two sides of the cogroup apart.
-    return (members.join(sets, "id").groupBy(*keys).cogroup(asked.toDF(*(f"q_{c}" for c in asked.columns)).groupBy(
-        *(f"q_{k}" for k in keys))).applyInArrow(open_group, "src long, dst long"))
+    holders = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    chosen = tokens.join(holders, "token").groupBy("id").agg(F.max(F.struct("n", "token")).alias("t"))
+    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("t.n") / members))
+    grouped = stored(chosen.join(components, F.col("id") == F.col("node")).select(
+        "id", "component", F.xxhash64("t.token", part).alias("group")), "grouped")
+    spans = grouped.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    matrix = stored(tokens.join(grouped.select("id", "group"), "id").select("token", "group").distinct()
+                    .join(spans, "group").select("token", "group", "low", "high"), "matrix")
+    other = matrix.toDF("token", "with", "with_low", "with_high")
+    settled = (F.col("low") == F.col("with_high")) & (F.col("high") == F.col("with_low"))
+    pairs = stored(matrix.join(other, "token").filter((F.col("group") <= F.col("with")) & ~settled)
+                   .select("group", "with").distinct(), "group-pairs")
+    held = sets.join(grouped, "id").select("group", "id", "component", "set")
+    asked = held.toDF("with", "q_id", "q_component", "q_set").join(pairs, "with").select(
+        F.col("group").alias("q_group"), F.col("with").alias("q_with"), "q_id", "q_component", "q_set")
+    return (held.join(pairs, "group").groupBy("group", "with").cogroup(asked.groupBy("q_group", "q_with"))
+            .applyInArrow(open_groups, "src long, dst long"))
 
 
 def duplicate_components(docs: DataFrame) -> DataFrame:
@@ -191,8 +193,8 @@ def duplicate_components(docs: DataFrame) -> DataFrame:
     sets = stored(texts.mapInArrow(each_text(row, schema), "id long, set array<long>").dropDuplicates(["id"]), "sets")
 
     stars = stored(star_links(tokens, sets), "star-links")
-    groups = stored(connected_components(stars, tokens.select(F.col("id").alias("node"))), "groups")
-    links = stars.unionAll(group_links(tokens, groups, sets))
+    near = stored(connected_components(stars, tokens.select(F.col("id").alias("node"))), "near")
+    links = stars.unionAll(group_links(tokens, near, sets))
     found = connected_components(stored(links, "links"))
     known = classes.join(found, F.col("id") == F.col("node"), "left").select(
         *keys, F.coalesce("component", "id").alias("component"))
