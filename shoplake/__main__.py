@@ -27,6 +27,14 @@ from .plans import jobs, layers
 _HELPERS = {"order_lines", "event_lines", "land_feeds"}
 
 
+# One layer of a standing lake, over what earlier runs stored.
+LAYERS = {
+    "bronze": lambda spark, lake, as_of: layers.build_bronze(spark, lake),
+    "silver": lambda spark, lake, as_of: layers.build_silver(spark, lake),
+    "gold": lambda spark, lake, as_of: layers.build_gold(spark, lake, as_of),
+}
+
+
 def _job_names() -> list[str]:
     return sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
                   if n not in _HELPERS
@@ -41,18 +49,20 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("path", nargs="?")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
-    parser.add_argument("--as-of", help="run date for refresh")
+    parser.add_argument("--as-of", help="run date for gold and refresh")
     parser.add_argument("--database", default="lake", help="catalog database for refresh")
     args = parser.parse_args(argv)
     if args.job == "list":
-        print("\n".join(_job_names() + ["refresh"]))
+        print("\n".join(_job_names() + [*LAYERS, "refresh"]))
         return 0
     if not args.path:
         parser.error("a path is required")
     spark = SparkSession.builder.appName(f"shoplake-{args.job}").getOrCreate()
-    if args.job == "refresh":
-        if not args.as_of:
-            parser.error("refresh needs --as-of")
+    if args.job in ("gold", "refresh") and not args.as_of:
+        parser.error(f"{args.job} needs --as-of")
+    if args.job in LAYERS:
+        result = LAYERS[args.job](spark, Lake(root=args.path), args.as_of)
+    elif args.job == "refresh":
         result = layers.refresh(spark, Lake(root=args.path), args.as_of, database=args.database)
     elif args.job in _job_names():
         result = getattr(jobs, args.job)(spark, args.path)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..config import PIPELINE_TZ, Lake, run_lake
 from ..functions.parsing import parse_instant
 from ..schemas import EVENT_FIELDS, WIDENED_EVENT_FIELDS, WIDENED_EVENT_JSON_SCHEMA
-from ..sources.files import land
+from ..sources.files import land, make_folders
 from ..sources.landing import land_events_json as write_events_json
 from ..sources.landing import land_order_drops, read_landed_events, read_landed_lines
 from ..streaming import reports
@@ -86,6 +86,7 @@ def land_feeds(spark: SparkSession, source_dir: str, lake: Lake,
     """
     orders = order_lines(spark, source_dir) if orders is None else orders
     events = event_lines(spark, source_dir) if events is None else events
+    make_folders(lake.landing_orders, lake.landing_events)
     return {
         "orders": land(orders, lake.root, path_col="file_path"),
         "events": land(events, lake.root, path_col="delivery_file"),
@@ -354,13 +355,17 @@ def orders_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def reject_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write rejected event lines by error type; good lines stay for ingest."""
+    """Write rejected event lines by error type; good lines go on to bronze events."""
     lake = run_lake(spark, "reject_quarantine")
-    lines = event_lines(spark, source_dir)
-    rejects = feeds.reject_lines(lines)
+    checked = lake.path("landing", "streaming", "events_checked")
+    layers.write_table(feeds.checked_lines(event_lines(spark, source_dir)), checked, fmt=lake.fmt)
+    lines = layers.read_table(spark, checked, lake.fmt)
+    good = lines.filter(F.col("error_type").isNull())
+    layers.write_table(typed_events(good, lake.tz), lake.bronze_events, fmt=lake.fmt)
+    rejects = lines.filter(F.col("error_type").isNotNull()).select("delivery_file", "line_no", "line", "error_type")
     layers.write_table(rejects, lake.landing_rejects, ["error_type"], lake.fmt)
-    return layers.read_table(spark, lake.landing_rejects, lake.fmt).select(
-        "delivery_file", "line_no", "line", "error_type")
+    # Without a reject no file tells the columns.
+    return layers.read_table(spark, lake.landing_rejects, lake.fmt, rejects.schema).select(rejects.columns)
 
 
 def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -483,13 +488,13 @@ def late_event_restatement(spark: SparkSession, source_dir: str,
 # -- landing and streaming --------------------------------------------------
 
 def land_orders_csv(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land every order drop into its run-date folder, rerun the first run
-    date, and read the tree back as lines."""
+    """Land every order drop into its run-date folder, land each run date again, and
+    read the tree back as lines."""
     lake = run_lake(spark, "land_orders")
     lines = order_lines(spark, source_dir)
-    land_order_drops(lines, lake.root)
-    first = _distinct_values(lines.select(run_date_of("file_path").alias("d")), "d")[:1]
-    land_order_drops(lines, lake.root, first)
+    make_folders(lake.landing_orders)
+    for _ in range(2):  # the second time, each run date's files replace themselves
+        land_order_drops(lines, lake.root)
     return read_landed_lines(spark, lake.root)
 
 

@@ -22,7 +22,8 @@ from ..config import Lake
 from ..schemas import FACT_SCHEMA, SILVER_EVENT_SCHEMA, SILVER_ORDER_SCHEMA, TYPED_EVENT_SCHEMA, \
     TYPED_ORDER_SCHEMA
 from ..sources.csv_tree import read_csv_tree
-from ..sources.tables import conform, read_table, register_table, write_table
+from ..sources.files import make_folders
+from ..sources.tables import conform, path_exists, read_table, register_table, write_table
 from ..streaming.ingest import ingest_events
 from .conversion import daily_conversion
 from .refine import clean_events, clean_orders, type_orders
@@ -133,17 +134,19 @@ LAKE_TABLES = ("bronze_orders", "bronze_events", "silver_orders", "silver_events
 def register_lake(spark: SparkSession, lake: Lake, database: str = "lake") -> DataFrame:
     """Register every stored layer under ``database`` and count each by name."""
     spec = {
-        "bronze_orders": (lake.bronze_orders, False),
-        "bronze_events": (lake.bronze_events, False),
-        "silver_orders": (lake.silver_orders, True),
-        "silver_events": (lake.silver_events, True),
-        "daily_conversion": (lake.gold_fact, True),
+        "bronze_orders": (lake.bronze_orders, TYPED_ORDER_SCHEMA, None),
+        "bronze_events": (lake.bronze_events, TYPED_EVENT_SCHEMA, None),
+        "silver_orders": (lake.silver_orders, SILVER_ORDER_SCHEMA, ["year", "month", "day"]),
+        "silver_events": (lake.silver_events, SILVER_EVENT_SCHEMA, ["event_date"]),
+        "daily_conversion": (lake.gold_fact, FACT_SCHEMA, ["inserted_at"]),
     }
     counts = {}
     for table in LAKE_TABLES:
-        path, partitioned = spec[table]
+        path, schema, partition_by = spec[table]
         name = f"{database}.{table}"
-        register_table(spark, name, path, lake.fmt, partitioned)
+        if not path_exists(spark, path):  # a feed without rows may have stored nothing yet
+            make_folders(path)
+        register_table(spark, name, path, schema, lake.fmt, partition_by)
         counts[name] = spark.table(name).count()
     return _counts_frame(spark, counts)
 

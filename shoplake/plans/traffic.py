@@ -273,8 +273,7 @@ def bot_traffic_detection(events: DataFrame, min_peak: int = 20,
     timed = events.filter(F.col("customer_id").isNotNull() & F.col("event_time").isNotNull())
     peaks = peak_in_window(timed, ["customer_id"], "event_time", width_seconds,
                            "peak_per_minute").filter(F.col("peak_per_minute") >= min_peak)
-    counts = events.filter(F.col("customer_id").isNotNull()).groupBy("customer_id") \
-        .agg(F.count(F.lit(1)).alias("events"))
+    counts = timed.groupBy("customer_id").agg(F.count(F.lit(1)).alias("events"))
     total = events.agg(F.count(F.lit(1)).alias("total"))
     return (with_totals(peaks.join(counts, "customer_id"), total)
             .select("customer_id", "events", (F.col("events") / F.col("total")).alias("share"),

@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +31,8 @@ def _fs_and_root(root: str):
 
     if root.startswith("file:") and not root.startswith("file://"):
         root = "file://" + root[len("file:"):]
+    if root.startswith(("s3a://", "s3n://")):  # Hadoop's names for what Arrow calls s3
+        root = "s3" + root[3:]
     if "://" in root:
         return pafs.FileSystem.from_uri(root)
     return pafs.LocalFileSystem(), os.path.abspath(root)
@@ -118,23 +120,29 @@ def land(df: DataFrame, root: str, **kwargs) -> dict:
 def read_text_tree(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
     """Read every file under ``root`` back as (file_path, line_no, line).
 
-    ``file_path`` is relative to ``root``.  Each file is read whole and split
-    on newlines; a trailing newline ends the last line rather than starting
-    an empty one.  Line numbers need a file's lines in order, so one task
-    reads one file: meant for landing files, which the delivery buffer and
-    export drops keep bounded, not for arbitrarily large files.
+    ``file_path`` is relative to ``root``.  A trailing newline ends the last line rather
+    than starting an empty one.  Lines are numbered within the split of a file that a task reads,
+    and the lines of the file's earlier splits are added, so no file is read whole.
     """
-    reader = spark.read.option("wholetext", True).option("recursiveFileLookup", True)
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    files = reader.text(root).select(F.col("_metadata.file_path").alias("abs_path"),
-                                     F.col("value"))
-    base = root.rstrip("/")
-    rel = F.regexp_replace(F.col("abs_path"), r"^.*?" + _path_tail_pattern(base) + "/", "")
-    body = F.regexp_replace("value", r"\n$", "")
-    return (files.select(rel.alias("file_path"),
-                         F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-            .select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
+    rel = F.regexp_replace("_metadata.file_path", r"^.*?" + _path_tail_pattern(root.rstrip("/")) + "/", "")
+    lines = reader.text(root).select(rel.alias("file_path"), F.col("_metadata.file_block_start").alias("split"),
+                                     F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"))
+    numbered = lines.withColumn("nth", F.row_number().over(Window.partitionBy("file_path", "split").orderBy("at")))
+    earlier = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = numbered.groupBy("file_path", "split").agg(F.max("nth").alias("lines")).select(
+        "file_path", "split", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"))
+    return numbered.join(splits, ["file_path", "split"]).select(
+        "file_path", (F.col("before") + F.col("nth")).cast("int").alias("line_no"), "line")
+
+
+def make_folders(*paths: str) -> None:
+    """Create folders that do not exist yet, so that a feed without files reads as empty."""
+    for path in paths:
+        fs, folder = _fs_and_root(path)
+        fs.create_dir(folder, recursive=True)
 
 
 def _path_tail_pattern(base: str) -> str:

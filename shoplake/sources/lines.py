@@ -30,14 +30,14 @@ EVENTS_PREFIX = "landing/streaming/events/"
 def read_line_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one landed line table (Parquet) from ``source_dir``.
 
-    A large table scans as many splits as it has row groups.  A small one may
-    come as a handful of splits, which would leave most cores idle while
-    lines are parsed; only then is it spread over the cluster's cores.
+    A table of a handful of splits would leave most cores idle while lines are parsed, so
+    it is spread over them.  Tables of more splits are never shuffled, however many
+    cores there are.
     """
     df = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
+    if df.rdd.getNumPartitions() < min(cores, 16):
+        df = df.repartition(min(cores, 64))
     return df
 
 

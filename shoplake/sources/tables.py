@@ -54,19 +54,22 @@ def conform(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
-                   partitioned: bool = False) -> None:
+def register_table(spark: SparkSession, name: str, path: str, schema, fmt: str = "parquet",
+                   partition_by: list[str] | None = None) -> None:
     """Point the catalog name ``db.table`` at ``path``, replacing an older entry.
 
-    The database is created when missing.  Partitioned Parquet tables get
-    their partitions re-discovered, so a rewrite shows no stale partition.
+    The database is created when missing.  The columns are stated, so a table without
+    rows can be registered.  Partitioned tables get their partitions re-discovered,
+    so a rewrite shows no stale partition.
     """
     db = name.split(".")[0] if "." in name else None
     if db:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
-    if partitioned:
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING {fmt} {parts} LOCATION '{path}'")
+    if partition_by:
         spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
 
