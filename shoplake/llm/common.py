@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +12,22 @@ from pyspark.sql import functions as F
 from ..config import shared_dir
 
 
+def corpus_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
+    """One table of a corpus folder.
+
+    Python workers on this machine look for the package where the session runs it;
+    on a cluster it must be installed.
+    """
+    home = str(Path(__file__).resolve().parents[2])
+    paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if home not in paths:
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, home]))
+    return spark.read.parquet(f"{corpus_dir}/{name}.parquet")
+
+
 def documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The corpus: doc_id, text, lang, source, n_chars."""
-    return spark.read.parquet(f"{corpus_dir}/documents.parquet")
+    return corpus_table(spark, corpus_dir, "documents")
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

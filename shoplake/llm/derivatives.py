@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .common import corpus_table
+
 RECORDS = ("page_id long, record_type string, record_id string, refers_to string, target_uri string, "
            "payload_digest string, block_digest string, content_length long, record binary")
 _TOKENS = re.compile(r"(<!--|-->|<[^<>]*>)")
@@ -129,4 +131,4 @@ def derive_page(page: dict) -> list[dict]:
 
 def page_derivatives(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Metadata and conversion records of every crawled page."""
-    return derived_records(spark.read.parquet(f"{corpus_dir}/pages.parquet"))
+    return derived_records(corpus_table(spark, corpus_dir, "pages"))
