@@ -2,11 +2,11 @@
 
 Documents with equal sets are one class.  Of each class the lowest hashes of its set (a
 sketch) are enough to say which others can be similar, and classes that share too few
-of them with any other are settled at once.  The rest are first linked to common
-members, then joined by a token-group matrix: similar classes form groups, a table of
-tokens by group shows which groups may hold similar members, and only those are opened.
-Within an open group, the union of its members' n-grams bounds the overlap before single
-members are compared.  Every link is checked on whole sets.
+of them with any other are settled at once.  The rest are first linked to the most typical
+member around them, then joined by a token-group matrix: similar classes form groups, a
+table of tokens by group shows which groups may hold members similar to a query class,
+and only those are opened for it.  Within an open group, the union of its members' n-grams
+bounds the overlap before single members are compared.  Every link is checked on whole sets.
 """
 
 from __future__ import annotations
@@ -87,7 +87,8 @@ def sketched(docs: DataFrame) -> DataFrame:
 
 
 def candidate_tokens(classes: DataFrame) -> DataFrame:
-    """(token, id): the rarest sketch hashes of every class that may be similar to another.
+    """(token, id, typical): the rarest sketch hashes of every class that may be similar to
+    another, and how many others hold the hashes of its sketch on average.
 
     Similar sets share at least ``SHARED`` hashes of their sketches (three in four at the
     threshold; that 32 drawn hashes show fewer than 8 is less likely than a clash of
@@ -100,9 +101,11 @@ def candidate_tokens(classes: DataFrame) -> DataFrame:
     held = (tokens.join(counts, "token").groupBy("id", "size", need.alias("need"))
             .agg(F.array_sort(F.collect_list(F.struct("holders", "token"))).alias("held")))  # at most 32
     unique = F.col("size") - F.size("held")  # these come first and match nothing
+    typical = F.aggregate("held", F.lit(0).cast("long"), lambda n, t: n + t["holders"]) / F.col("size")
     return (held.filter(F.size("held") >= F.col("need"))
-            .select("id", F.explode(F.slice("held", F.lit(1), F.col("size") - F.col("need") + 1 - unique)).alias("t"))
-            .select("t.token", "id"))
+            .select("id", typical.alias("typical"),
+                    F.explode(F.slice("held", F.lit(1), F.col("size") - F.col("need") + 1 - unique)).alias("t"))
+            .select("t.token", "id", "typical"))
 
 
 def similar(shared, n, m):
@@ -110,9 +113,9 @@ def similar(shared, n, m):
 
 
 def star_links(tokens: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links (src, dst) of classes to one member of each token's holders.  The member
-    differs by token, so that a class meets several."""
-    centre = tokens.groupBy("token").agg(F.min(F.struct(F.xxhash64("token", "id"), "id")).alias("c"))
+    """Links (src, dst) of classes to the most typical holder of each of their tokens.  Edited
+    copies of one text differ less from it than from each other, so most meet it here."""
+    centre = tokens.groupBy("token").agg(F.max(F.struct("typical", "id")).alias("c"))
     pairs = tokens.join(centre, "token").select(F.least("id", "c.id").alias("src"), F.greatest("id", "c.id").alias("dst"))
     pairs = pairs.filter("src < dst").distinct()
     left = sets.select(F.col("id").alias("src"), F.col("set").alias("x"))
@@ -121,9 +124,9 @@ def star_links(tokens: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "src").join(right, "dst").filter(similar(shared, F.size("x"), F.size("y"))).select("src", "dst")
 
 
-def open_groups(key, members: pa.Table, queries: pa.Table) -> pa.Table:
-    """Links between the members of two groups: for each query of the second, one to each
-    component of the first that it belongs to."""
+def open_group(key, members: pa.Table, queries: pa.Table) -> pa.Table:
+    """Links of the queries that open a group: one to each other component of its members
+    that a query belongs to."""
     links = []
     if members.num_rows and queries.num_rows:
         sets = members["set"].combine_chunks()
@@ -144,31 +147,35 @@ def open_groups(key, members: pa.Table, queries: pa.Table) -> pa.Table:
     return pa.table({"src": pa.array([x for x, _ in links], pa.int64()), "dst": pa.array([y for _, y in links], pa.int64())})
 
 
-def group_links(tokens: DataFrame, components: DataFrame, sets: DataFrame, members: int = 256) -> DataFrame:
+def group_links(tokens: DataFrame, components: DataFrame, sets: DataFrame, members: int = 1024,
+                queries: int = 4096) -> DataFrame:
     """Links between classes that are still in different ``components`` (node, component).
 
     A class joins the group of its most common token, which its near copies share; a group
-    holds about ``members`` at most.  The matrix has each token once per group, so two
-    groups meet because they share a token, however many members hold it.  They are
-    opened unless links already join all members of both.
+    holds about ``members`` at most.  The matrix has each token once per group, however many
+    members hold it.  A class opens the groups that share a token with it and have a member of
+    a larger component (or one as large with a higher id): of two components only the smaller
+    one asks.  A group that more than about ``queries`` classes open is read in several tasks.
     """
     holders = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
     chosen = tokens.join(holders, "token").groupBy("id").agg(F.max(F.struct("n", "token")).alias("t"))
     part = F.pmod(F.xxhash64("id"), F.ceil(F.col("t.n") / members))
-    grouped = stored(chosen.join(components, F.col("id") == F.col("node")).select(
-        "id", "component", F.xxhash64("t.token", part).alias("group")), "grouped")
-    spans = grouped.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    matrix = stored(tokens.join(grouped.select("id", "group"), "id").select("token", "group").distinct()
-                    .join(spans, "group").select("token", "group", "low", "high"), "matrix")
-    other = matrix.toDF("token", "with", "with_low", "with_high")
-    settled = (F.col("low") == F.col("with_high")) & (F.col("high") == F.col("with_low"))
-    pairs = stored(matrix.join(other, "token").filter((F.col("group") <= F.col("with")) & ~settled)
-                   .select("group", "with").distinct(), "group-pairs")
-    held = sets.join(grouped, "id").select("group", "id", "component", "set")
-    asked = held.toDF("with", "q_id", "q_component", "q_set").join(pairs, "with").select(
-        F.col("group").alias("q_group"), F.col("with").alias("q_with"), "q_id", "q_component", "q_set")
-    return (held.join(pairs, "group").groupBy("group", "with").cogroup(asked.groupBy("q_group", "q_with"))
-            .applyInArrow(open_groups, "src long, dst long"))
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    grouped = stored(chosen.join(components.join(sizes, "component"), F.col("id") == F.col("node")).select(
+        "id", "component", F.struct("size", "component").alias("rank"), F.xxhash64("t.token", part).alias("group")), "grouped")
+    ranked = tokens.select("token", "id").join(grouped.select("id", "rank", "group"), "id")
+    matrix = ranked.groupBy("token", "group").agg(F.max("rank").alias("highest"))
+    asked = stored(ranked.select("token", "id", "rank").join(matrix, "token").filter(F.col("rank") < F.col("highest"))
+                   .select("id", "group").distinct(), "group-queries")
+
+    tasks = asked.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / queries).alias("tasks"))
+    held = (grouped.join(tasks, "group").join(sets, "id")
+            .select("group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tasks") - 1)).alias("task"), "id", "component", "set"))
+    asking = (asked.join(tasks, "group").join(grouped.select("id", "component"), "id").join(sets, "id")
+              .select(F.col("group").alias("q_group"), F.pmod(F.xxhash64("id"), F.col("tasks")).alias("q_task"),
+                      F.col("id").alias("q_id"), F.col("component").alias("q_component"), F.col("set").alias("q_set")))
+    return (held.groupBy("group", "task").cogroup(asking.groupBy("q_group", "q_task"))
+            .applyInArrow(open_group, "src long, dst long"))
 
 
 def duplicate_components(docs: DataFrame) -> DataFrame:
