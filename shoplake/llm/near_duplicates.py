@@ -112,11 +112,16 @@ def similar(shared, n, m):
     return 100 * shared >= SIMILARITY * (n + m - shared)
 
 
+def with_centres(tokens: DataFrame) -> DataFrame:
+    """(token, id, centre): each token's most typical holder as ``centre`` (typical, id).  Edited
+    copies of one text differ less from it than from each other, so most have it as centre."""
+    centres = tokens.groupBy("token").agg(F.max(F.struct("typical", "id")).alias("centre"))
+    return tokens.join(centres, "token").select("token", "id", "centre")
+
+
 def star_links(tokens: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links (src, dst) of classes to the most typical holder of each of their tokens.  Edited
-    copies of one text differ less from it than from each other, so most meet it here."""
-    centre = tokens.groupBy("token").agg(F.max(F.struct("typical", "id")).alias("c"))
-    pairs = tokens.join(centre, "token").select(F.least("id", "c.id").alias("src"), F.greatest("id", "c.id").alias("dst"))
+    """Links (src, dst) of classes to the centres of their tokens."""
+    pairs = tokens.select(F.least("id", "centre.id").alias("src"), F.greatest("id", "centre.id").alias("dst"))
     pairs = pairs.filter("src < dst").distinct()
     left = sets.select(F.col("id").alias("src"), F.col("set").alias("x"))
     right = sets.select(F.col("id").alias("dst"), F.col("set").alias("y"))
@@ -151,18 +156,18 @@ def group_links(tokens: DataFrame, components: DataFrame, sets: DataFrame, membe
                 queries: int = 4096) -> DataFrame:
     """Links between classes that are still in different ``components`` (node, component).
 
-    A class joins the group of its most common token, which its near copies share; a group
+    A class joins the group of its most typical centre, which its near copies share; a group
     holds about ``members`` at most.  The matrix has each token once per group, however many
     members hold it.  A class opens the groups that share a token with it and have a member of
     a larger component (or one as large with a higher id): of two components only the smaller
     one asks.  A group that more than about ``queries`` classes open is read in several tasks.
     """
-    holders = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
-    chosen = tokens.join(holders, "token").groupBy("id").agg(F.max(F.struct("n", "token")).alias("t"))
-    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("t.n") / members))
+    chosen = tokens.groupBy("id").agg(F.max("centre").alias("centre"))
+    around = chosen.groupBy("centre").agg(F.count(F.lit(1)).alias("n"))
+    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / members))
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    grouped = stored(chosen.join(components.join(sizes, "component"), F.col("id") == F.col("node")).select(
-        "id", "component", F.struct("size", "component").alias("rank"), F.xxhash64("t.token", part).alias("group")), "grouped")
+    grouped = stored(chosen.join(around, "centre").join(components.join(sizes, "component"), F.col("id") == F.col("node")).select(
+        "id", "component", F.struct("size", "component").alias("rank"), F.xxhash64("centre.id", part).alias("group")), "grouped")
     ranked = tokens.select("token", "id").join(grouped.select("id", "rank", "group"), "id")
     matrix = ranked.groupBy("token", "group").agg(F.max("rank").alias("highest"))
     asked = stored(ranked.select("token", "id", "rank").join(matrix, "token").filter(F.col("rank") < F.col("highest"))
@@ -189,7 +194,7 @@ def duplicate_components(docs: DataFrame) -> DataFrame:
     keys = ["n", "a", "b"]
     classes = stored(rows.filter("n > 0 AND doc_id IS NOT NULL").groupBy(*keys).agg(
         F.min("doc_id").alias("id"), F.first("sketch").alias("sketch")), "classes")
-    tokens = stored(candidate_tokens(classes), "tokens")
+    tokens = stored(with_centres(stored(candidate_tokens(classes), "candidates")), "tokens")
     candidates = small(tokens.select("id").distinct())
 
     def row(doc_id: int | None, s: np.ndarray) -> tuple:
