@@ -156,30 +156,34 @@ def group_links(tokens: DataFrame, components: DataFrame, sets: DataFrame, membe
                 queries: int = 4096) -> DataFrame:
     """Links between classes that are still in different ``components`` (node, component).
 
-    A class joins the group of its most typical centre, which its near copies share; a group
-    holds about ``members`` at most.  The matrix has each token once per group, however many
-    members hold it.  A class opens the groups that share a token with it and have a member of
+    A class joins the group of its most typical centre, which its near copies share.  The matrix
+    has each token once per group, however many members hold it.  A group is read in parts of
+    about ``members`` at most.  A class opens the groups that share a token with it and have a member of
     a larger component (or one as large with a higher id): of two components only the smaller
-    one asks.  A group that more than about ``queries`` classes open is read in several tasks.
+    one asks.  A part that more than about ``queries`` classes open is read in several tasks.
     """
     chosen = tokens.groupBy("id").agg(F.max("centre").alias("centre"))
     around = chosen.groupBy("centre").agg(F.count(F.lit(1)).alias("n"))
     part = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / members))
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     grouped = stored(chosen.join(around, "centre").join(components.join(sizes, "component"), F.col("id") == F.col("node")).select(
-        "id", "component", F.struct("size", "component").alias("rank"), F.xxhash64("centre.id", part).alias("group")), "grouped")
+        "id", "component", F.struct("size", "component").alias("rank"), F.col("centre.id").alias("group"), part.alias("part")), "grouped")
     ranked = tokens.select("token", "id").join(grouped.select("id", "rank", "group"), "id")
     matrix = ranked.groupBy("token", "group").agg(F.max("rank").alias("highest"))
-    asked = stored(ranked.select("token", "id", "rank").join(matrix, "token").filter(F.col("rank") < F.col("highest"))
-                   .select("id", "group").distinct(), "group-queries")
-
-    tasks = asked.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / queries).alias("tasks"))
-    held = (grouped.join(tasks, "group").join(sets, "id")
-            .select("group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tasks") - 1)).alias("task"), "id", "component", "set"))
-    asking = (asked.join(tasks, "group").join(grouped.select("id", "component"), "id").join(sets, "id")
-              .select(F.col("group").alias("q_group"), F.pmod(F.xxhash64("id"), F.col("tasks")).alias("q_task"),
+    opened = (ranked.select("token", "id", "rank").join(matrix, "token").filter(F.col("rank") < F.col("highest"))
+              .select("id", "rank", "group").distinct())
+    parts = grouped.groupBy("group", "part").agg(F.max("rank").alias("highest"))
+    asked = stored(opened.join(parts, "group").filter(F.col("rank") < F.col("highest")).select("id", "group", "part"),
+                   "group-queries")
+
+    place = ["group", "part"]
+    tasks = asked.groupBy(*place).agg(F.ceil(F.count(F.lit(1)) / queries).alias("tasks"))
+    held = (grouped.join(tasks, place).join(sets, "id")
+            .select(*place, F.explode(F.sequence(F.lit(0).cast("long"), F.col("tasks") - 1)).alias("task"), "id", "component", "set"))
+    asking = (asked.join(tasks, place).join(grouped.select("id", "component"), "id").join(sets, "id")
+              .select(F.col("group").alias("q_group"), F.col("part").alias("q_part"), F.pmod(F.xxhash64("id"), F.col("tasks")).alias("q_task"),
                       F.col("id").alias("q_id"), F.col("component").alias("q_component"), F.col("set").alias("q_set")))
-    return (held.groupBy("group", "task").cogroup(asking.groupBy("q_group", "q_task"))
+    return (held.groupBy(*place, "task").cogroup(asking.groupBy("q_group", "q_part", "q_task"))
             .applyInArrow(open_group, "src long, dst long"))
 
 
