@@ -201,3 +201,23 @@ def test_derived_web_records_round_trip(spark):
     assert "title: A & B" in fields and "outlink: /next" in fields
     assert f"source-payload-digest: {derivatives.digest(page.encode())}" in fields
     assert len(got) == 4 and got[2, "conversion"]["content_length"] == 0
+
+
+def test_edit_similarity_decides_as_plain_edit_distance():
+    rng, pairs, want = random.Random(1), [], []
+    for _ in range(1000):
+        a = rng.choices("abcdefghijklmnop", k=rng.randint(1, 25))
+        b = list(a)
+        for _ in range(rng.randint(0, 6)):
+            i = rng.randrange(len(b) + 1)
+            b[i:i + rng.randint(0, 1)] = rng.choices("abcq", k=rng.randint(0, 1))
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a):
+            new = [i + 1]
+            for j, y in enumerate(b):
+                new.append(min(row[j] + (x != y), row[j + 1] + 1, new[j] + 1))
+            row = new
+        pairs.append((" ".join(a), " ".join(b)))
+        want.append(1 - row[-1] / max(len(a), len(b)) >= line_dedup.MIN_SIMILARITY)
+    got = line_dedup.edit_similarity(*(pd.Series(x) for x in zip(*pairs))) >= line_dedup.MIN_SIMILARITY
+    assert got.tolist() == want and 100 < sum(want) < 900
