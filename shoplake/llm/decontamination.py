@@ -1,10 +1,9 @@
-"""Benchmark decontamination: rare word n-grams as seeds, then local alignment.
+"""Benchmark decontamination: word n-grams as seeds, then local alignment.
 
-Every three-word run of a test item is a possible seed.  One pass over the corpus
-counts the documents that hold each seed; the rarer half of an item's seeds then joins
-passages to the item, and Smith-Waterman alignment over words scores each passage, so
-that edited copies are found as well as exact ones.  The index over the test items is
-built in blocks of bounded size, whatever their number.
+Every three-word run of a test item is a seed that joins passages to the item, so an
+edited copy needs to keep only one of them.  Smith-Waterman alignment over words scores
+each passage that holds enough of the item's words to reach the wanted similarity.  The
+index over the test items is built in blocks of bounded size, whatever their number.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +40,6 @@ class ItemIndex:
         self.seeds, self.first = np.unique(table[:, 0], return_index=True)
         self.last = np.append(self.first[1:], len(table))
         self.item, self.at = table[:, 1], table[:, 2]
-        self.rare = np.ones(len(table), bool)
 
     def codes(self, words: np.ndarray) -> np.ndarray:
         """A number for each run of three words; -1 where a word is unknown."""
@@ -65,14 +62,6 @@ class ItemIndex:
         found = self.seeds[seed] == code[at]
         return at[found], seed[found]
 
-    def keep_rare(self, documents_with: np.ndarray) -> None:
-        """Keep the half of each item's seeds that the fewest documents hold."""
-        held = np.repeat(documents_with, self.last - self.first)
-        order = np.lexsort((self.at, held, self.item))
-        sizes = np.bincount(self.item, minlength=len(self.ids))
-        nth = np.arange(len(order)) - (np.cumsum(sizes) - sizes)[self.item[order]]
-        self.rare[order] = nth < (sizes[self.item[order]] + 1) // 2
-
     def leaks(self, text: str | None, min_similarity: float) -> list[tuple[int, float, int, int]]:
         """The items that a text copies, each with its best passage."""
         words = self.read(text)
@@ -80,20 +69,21 @@ class ItemIndex:
         starts: dict[int, set[int]] = {}
         for position, seed in zip(positions.tolist(), seeds.tolist()):
             for row in range(self.first[seed], self.last[seed]):
-                if self.rare[row]:
-                    starts.setdefault(int(self.item[row]), set()).add(position - int(self.at[row]))
+                starts.setdefault(int(self.item[row]), set()).add(position - int(self.at[row]))
         found = []
         for item, begins in sorted(starts.items()):
             query, best, passage = self.words[item], (0.0, 0, 0), None
-            pad, ordered = len(query) // 4 + 2, sorted(begins)
+            pad, ordered = len(query), sorted(begins)  # so many words can be inserted at a score of a half
             for i, begin in enumerate(ordered):
                 low = passage[0] if passage else max(begin - pad, 0)
                 passage = (low, begin + len(query) + pad)
                 if i + 1 == len(ordered) or ordered[i + 1] - pad > passage[1] - len(query) // 2 \
                         or passage[1] - low > 8 * len(query):
-                    score, first, last = align(query, words[low:passage[1]])
+                    near, passage = words[low:passage[1]], None
+                    if np.isin(query, near).sum() < min_similarity * len(query):
+                        continue  # a score is at most the number of shared words
+                    score, first, last = align(query, near)
                     best = max(best, (score / len(query), low + first, low + last))
-                    passage = None
             if best[0] >= min_similarity:
                 found.append((self.ids[item], *best))
         return found
@@ -121,30 +111,14 @@ def align(query: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
     return best
 
 
-def item_indexes(docs: DataFrame, items: DataFrame, items_per_block: int = ITEMS_PER_BLOCK) -> Iterator[ItemIndex]:
-    """Indexes over all test items (item_id, text), each over a bounded block of them,
-    with rarity counted over every document.  Items of fewer than three words hold no
-    seed: they cannot be told from chance."""
+def item_indexes(items: DataFrame, items_per_block: int = ITEMS_PER_BLOCK) -> Iterator[ItemIndex]:
+    """Indexes over all test items (item_id, text), each over a bounded block of them.
+    Items of fewer than three words hold no seed: they cannot be told from chance."""
     usable = items.filter("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("long"), "text")
     blocks = -(-usable.count() // items_per_block)
     for block in range(blocks):
         rows = usable.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).distinct().collect()
-        index = ItemIndex(sorted((r["item_id"], r["text"]) for r in rows))
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held = np.zeros(len(index.seeds), np.int64)
-            for batch in batches:
-                for text in batch["text"]:
-                    held[np.unique(index.hits(index.read(text.as_py()))[1])] += 1
-            seen = np.flatnonzero(held)
-            yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(held[seen])], names=["seed", "n"])
-
-        counts = (docs.select("text").mapInArrow(count, "seed long, n long")
-                  .groupBy("seed").agg(F.sum("n").alias("n")).toPandas())
-        totals = np.zeros(len(index.seeds), np.int64)
-        totals[counts["seed"].to_numpy(int)] = counts["n"].to_numpy(int)
-        index.keep_rare(totals)
-        yield index
+        yield ItemIndex(sorted((r["item_id"], r["text"]) for r in rows))
 
 
 def leak_finder(index: ItemIndex, min_similarity: float = MIN_SIMILARITY):
@@ -161,7 +135,7 @@ def leaks(docs: DataFrame, items: DataFrame, min_similarity: float = MIN_SIMILAR
     """(doc_id, item_id, similarity, first_word, last_word) for every test item that a
     document copies.  Similarity is the alignment's score as a share of a full match."""
     found = None
-    for index in item_indexes(docs, items):
+    for index in item_indexes(items):
         part = docs.select("doc_id", F.explode(leak_finder(index, min_similarity)("text")).alias("leak"))
         part = part.select("doc_id", "leak.*")
         found = part if found is None else found.unionAll(part)
@@ -173,7 +147,7 @@ def leaks(docs: DataFrame, items: DataFrame, min_similarity: float = MIN_SIMILAR
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that copy a test item."""
-    for index in item_indexes(docs, items):
+    for index in item_indexes(items):
         docs = docs.filter(F.size(leak_finder(index)("text")) == 0)
     return docs
 

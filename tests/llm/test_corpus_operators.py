@@ -140,6 +140,23 @@ def test_decontamination_finds_edited_copies(spark):
     assert kept.columns == ["doc_id", "text", "id"] and kept.count() == len(rows) - 2
 
 
+def test_decontamination_finds_what_alignment_with_every_text_finds(spark):
+    rng, items = random.Random(5), [(i, prose(600 + i, 30)) for i in range(20)]
+    rows, want, index = [], set(), decontamination.ItemIndex(items)
+    for i, text in items:
+        for share in (0.1, 0.2, 0.3):
+            for new in ("new", "new", "{} new"):  # words replaced, or others put between them
+                words = text.split()
+                for k in rng.sample(range(30), int(share * 30)):
+                    words[k] = new.format(words[k])
+                rows.append((len(rows), " ".join([prose(rng.random(), 50), *words, prose(rng.random(), 50)])))
+                read = index.read(rows[-1][1])
+                want |= {(rows[-1][0], n) for n, query in enumerate(index.words)
+                         if decontamination.align(query, read)[0] >= 0.5 * len(query)}
+    found = decontamination.leaks(frame(spark, rows), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == want and len(want) >= len(rows)
+
+
 def test_quality_statistics_and_verdicts(spark):
     rng = random.Random(1)
     good = [(i, f"{prose(i, 150)}.\n{prose(5000 + i, 50)}.") for i in range(100, 300)]
