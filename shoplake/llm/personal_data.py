@@ -28,7 +28,7 @@ FORMATS = {
 }
 PROPOSALS = {
     "number": r"(?<![0-9A-Za-z])[+(]?[0-9](?:[\x20().-]{0,2}[0-9]){6,30}+(?![0-9A-Za-z])",
-    "key": r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,64}[0-9])[A-Za-z0-9_-]{16,256}+(?![A-Za-z0-9_-])",
+    "key": r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{16,}+",
     "address": r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{2,64}+\x20?(?:@|\(at\)|\[at\])\x20?[A-Za-z0-9.-]{3,255}+",
 }
 NAMES_BEFORE = r"(?i)(?:token|secret|passw(?:or)?d|api.?key|phone|tel|mobile|card|account|e-?mail)\W{0,5}$"

@@ -198,6 +198,14 @@ def test_personal_data_formats(spark):
     assert got[1]["spans"] == "" and len(got) == len(ODD) + 1
 
 
+def test_keys_of_any_length_are_proposed(spark):
+    # Made-up keys: one as long as the signature of a web token, one whose first digit comes late.
+    keys = [("aB3_" * 86)[:342], "k" * 300 + "7", "a1" * 8]
+    text = f"x {keys[0]}.{keys[1]} {keys[2]}; {'n' * 400} a1b2"
+    found = frame(spark, [(1, text)]).selectExpr(f"transform({personal_data.spans(personal_data.PROPOSALS['key'])}, s -> s.span)")
+    assert found.first()[0] == keys
+
+
 def test_toxicity_on_held_out_labels(spark):
     sample = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{sample}/labels.parquet").select("doc_id", "toxic")
