@@ -112,9 +112,9 @@ def form_features(s: Column) -> dict[str, Column]:
 def choose(proposals: DataFrame, max_rows: int = 10_000, precision: float = 0.95) -> DataFrame:
     """The proposals (kind, confirmed, features) that the classifier selects.
 
-    It is fitted to at most ``max_rows`` proposals.  A third of them, held out, set the
-    threshold of each kind: the lowest score above which at least the share ``precision`` is
-    confirmed.  A kind that no score separates, or a sample of one class, selects none.
+    It is fitted to proposals among ``max_rows`` at most.  A third of all proposals, held out,
+    sets the threshold of each kind, however rare: the lowest score above which at least the share
+    ``precision`` is confirmed.  A kind that no score separates, or a sample of one class, selects none.
     """
     key = F.xxhash64("doc_id", "start", "kind")
     sample = stored(proposals.orderBy(key).limit(max_rows), "proposal-sample")
@@ -130,7 +130,7 @@ def choose(proposals: DataFrame, max_rows: int = 10_000, precision: float = 0.95
                 .drop("features", "rawPrediction", "probability", "prediction"))
 
     limits: dict[str, float] = {}
-    counts = scored(sample.filter(F.pmod(key, F.lit(3)) == 0)).groupBy("kind", "score").agg(
+    counts = scored(proposals.filter(F.pmod(key, F.lit(3)) == 0)).groupBy("kind", "score").agg(
         F.count(F.lit(1)).alias("n"), F.sum("confirmed").alias("good"))
     above: dict[str, tuple[int, int]] = {}
     for r in counts.orderBy(F.desc("score")).collect():  # at most 101 scores per kind

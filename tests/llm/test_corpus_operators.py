@@ -206,6 +206,16 @@ def test_keys_of_any_length_are_proposed(spark):
     assert found.first()[0] == keys
 
 
+def test_a_rare_kind_of_personal_data_gets_a_threshold(spark):
+    rng, rows = random.Random(2), []
+    for i in range(4000):
+        kind, size = int(i % 100 == 0), rng.randint(10, 40)
+        rows.append((i, 0, ["number", "key"][kind], kind, int(size > 25), size, *[0.0] * 8))
+    columns = ["doc_id", "start", "kind", "kind_number", "confirmed", *personal_data.FEATURES]
+    chosen = personal_data.choose(spark.createDataFrame(rows, columns), max_rows=100).groupBy("kind").count().collect()
+    assert {r["kind"] for r in chosen} == {"number", "key"}
+
+
 def test_toxicity_on_held_out_labels(spark):
     sample = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{sample}/labels.parquet").select("doc_id", "toxic")
