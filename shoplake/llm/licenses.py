@@ -1,10 +1,10 @@
 """License scans: exact phrases, and notices found by a set-similarity join.
 
 Phrases are places where given words stand in a row.  Notices are found by the share
-of a template's words that a line of text holds.  Template words are ordered by how
-many documents have them, rarest first, so a line that holds enough of a template must
-share one of its first few words; length and position filters drop most of the other
-pairs before sets are compared.  All work is done by built-in expressions.
+of a template's words that stand close together, whatever the line ends between them.
+Template words are ordered by how many documents have them, rarest first, so a window
+that holds enough of a template must share one of its first few words; the words around
+each of these are compared with the template.  All work is done by built-in expressions.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ NOTICES = {
     "all rights reserved no part of this publication may be reproduced": "all-rights-reserved",
 }
 MIN_CONTAINMENT = 0.9
+WINDOW = 1.5  # words in which a notice may stand, as a multiple of its own
 # Letters, digits and everything outside ASCII; the rest separates words.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -69,8 +70,8 @@ def words_of(text: Column) -> Column:
 
 def similar_notices(docs: DataFrame, notices: dict[str, str] = NOTICES,
                     min_containment: float = MIN_CONTAINMENT) -> DataFrame:
-    """(doc_id, notice_labels, containment): every label for which a line of the text
-    holds at least that share of the notice's distinct words."""
+    """(doc_id, notice_labels, containment): every label for which words of the text
+    in a row, half as many again as the notice has, hold at least that share of its distinct words."""
     vocabulary = sorted({w for n in notices for w in n.split()})
     known = F.array(*map(F.lit, vocabulary))
     frequency = {w: 0 for w in vocabulary} | {r["word"]: r["n"] for r in (
@@ -82,26 +83,43 @@ def similar_notices(docs: DataFrame, notices: dict[str, str] = NOTICES,
     for notice, label in notices.items():
         ranks = sorted(order[w] for w in set(notice.split()))
         need = math.ceil(min_containment * len(ranks))
-        for place, rank in enumerate(ranks[:len(ranks) - need + 1]):
-            index.append((rank, label, place, need, ranks))
+        window = math.ceil(WINDOW * len(notice.split()))
+        index += [(rank, label, window, need, ranks) for rank in ranks[:len(ranks) - need + 1]]
         first_words |= set(ranks[:len(ranks) - need + 1])
     templates = F.broadcast(docs.sparkSession.createDataFrame(
-        index, "rank int, label string, place int, need int, ranks array<int>"))
+        index, "rank int, label string, window int, need int, ranks array<int>"))
 
     seeds = "|".join(w for w in vocabulary if order[w] in first_words)
     pattern = f"(?i)(?<![a-z0-9])(?:{seeds})(?![a-z0-9])"
     rank_of = F.create_map(*(F.lit(x) for pair in order.items() for x in pair))
-    lines = docs.select("doc_id", F.posexplode(F.filter(F.split("text", "\n"), lambda x: x.rlike(pattern))).alias("line", "words"))
-    held = F.array_sort(F.transform(F.array_intersect(words_of(F.col("words")), known), lambda w: rank_of[w]))
-    pairs = (lines.select("doc_id", "line", held.alias("held"))
-             .select("doc_id", "line", "held", F.posexplode("held").alias("at", "rank")).join(templates, "rank"))
-    after = F.least(F.size("ranks") - F.col("place"), F.size("held") - F.col("at"))
-    possible = pairs.filter((F.size("held") >= F.col("need"))
-                            & (F.least("place", "at") + after >= F.col("need")))
-    shared = F.size(F.array_intersect("ranks", "held"))
-    return (possible.filter(shared >= F.col("need"))
-            .groupBy("doc_id").agg(F.collect_set("label").alias("notice_labels"),
-                                   F.max(shared / F.size("ranks")).alias("containment")))
+    held = F.transform(
+        F.filter(F.transform(words_of(F.col("text")), lambda w, i: F.struct(i.alias("at"), w.alias("word"))),
+                 lambda h: h["word"].isin(vocabulary)),
+        lambda h: F.struct(h["at"].alias("at"), rank_of[h["word"]].alias("rank")))
+    reach = max(row[2] for row in index)
+
+    def surroundings(held: Column) -> Column:
+        """Each seed with the template words on both sides that a window with it can hold."""
+        return F.filter(F.transform(held, lambda h, i: F.when(h["rank"].isin(first_words), F.struct(
+            h["at"].alias("at"), h["rank"].alias("rank"),
+            F.slice(held, F.greatest(i - reach + 2, F.lit(1)), 2 * reach).alias("near")))), lambda x: x.isNotNull())
+
+    # As the item of an array, the list of words is made once and not again for each seed.
+    seeds_of = F.transform(F.array(held), surroundings)[0]
+    pairs = (docs.filter(F.col("text").rlike(pattern)).select("doc_id", F.explode(seeds_of).alias("seed"))
+             .select("doc_id", "seed.*").join(templates, "rank"))
+
+    def shared_from(start: Column) -> Column:
+        """How many distinct words of the template the window from a place on holds."""
+        inside = F.filter("near", lambda x: (x["at"] >= start) & (x["at"] < start + F.col("window")))
+        return F.size(F.array_intersect(F.col("ranks"), F.transform(inside, lambda x: x["rank"])))
+
+    starts = F.filter("near", lambda x: (x["at"] <= F.col("at")) & (x["at"] > F.col("at") - F.col("window")))
+    enough = F.size(F.array_intersect("ranks", "near.rank")) >= F.col("need")
+    shared = F.when(enough, F.array_max(F.transform(starts, lambda x: shared_from(x["at"]))))
+    return (pairs.select("doc_id", "label", "need", F.size("ranks").alias("size"), shared.alias("shared"))
+            .filter("shared >= need").groupBy("doc_id").agg(
+                F.collect_set("label").alias("notice_labels"), F.max(F.col("shared") / F.col("size")).alias("containment")))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:

@@ -186,6 +186,19 @@ def test_license_places_and_notices(spark):
     assert (got[1]["n_words"], got[1]["first_word"], got[1]["labels"], got[1]["score"]) == (0, None, "", 0.0)
 
 
+def test_notices_are_found_across_lines_but_not_scattered(spark):
+    wrapped = {
+        "mit-text": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and",
+        "bsd-text": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted",
+        "mpl-2.0": "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy",
+    }
+    rows = [(i, f"{prose(i)}\n{text}\n{prose(i + 50)}") for i, text in enumerate(wrapped.values())]
+    rows += [(10 + i, " ".join(f"{w} {prose(k, 5)}" for k, w in enumerate(notice.split())))
+             for i, notice in enumerate(licenses.NOTICES)]
+    got = {r["doc_id"]: r["notice_labels"] for r in licenses.similar_notices(frame(spark, rows)).collect()}
+    assert got == {i: [label] for i, label in enumerate(wrapped)}
+
+
 def test_personal_data_formats(spark):
     text = "😀 a@b.c_d@e.f 1.2.3.4.5 0001.2.3.255 9.9.9.256 x 4111 1111 1111 1111 x 4111111111111112 +1 (415) 555-0132 +123"
     spans = [("email", "a@b.c"), ("email", "_d@e.f"), ("ip", "1.2.3.4"), ("ip", "0001.2.3.255"),
