@@ -128,6 +128,24 @@ def test_repeated_lines_stay_once(spark):
     assert left > 0.95 and right < 0.5
 
 
+def test_repeated_lines_are_those_that_edit_similarity_finds(spark):
+    rng, lines = random.Random(4), []
+    for size in (8, 10, 20, 50, 100):
+        for share in (0.01, 0.05, 0.1, 0.15, 0.2):
+            for _ in range(4):
+                line = prose(rng.random(), size).split()
+                lines.append(" ".join(line))
+                for k in rng.sample(range(size), int(share * size)):
+                    line[k] = rng.choice([f"new{k}", f"{line[k]} new", ""])  # replaced, inserted or deleted
+                lines.append(" ".join(line))
+    pairs = [(i, k) for i in range(len(lines)) for k in range(i)
+             if min(len(lines[i].split()), len(lines[k].split())) >= line_dedup.MIN_WORDS]
+    similar = line_dedup.edit_similarity(*(pd.Series([lines[p[n]] for p in pairs]) for n in (0, 1))) >= line_dedup.MIN_SIMILARITY
+    want = {i for (i, _), same in zip(pairs, similar) if same}
+    got = line_dedup.repeated_lines(frame(spark, list(enumerate(lines))).select("doc_id", "text")).collect()
+    assert {r["doc_id"] for r in got} == want and len(want) > 80
+
+
 def test_decontamination_finds_edited_copies(spark):
     items = spark.createDataFrame([(i, prose(500 + i, 30)) for i in range(5)] + [(7, None), (8, "two words")],
                                   "item_id long, text string")
