@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..config import shared_dir
+
 
 def rows_below(df: DataFrame, value_col: str, partitions: int | None = None) -> DataFrame:
     """(value, n, below): rows equal to each value, and rows strictly below it."""
@@ -28,3 +30,24 @@ def rows_below(df: DataFrame, value_col: str, partitions: int | None = None) ->
                    Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
     return (local.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
             .select("value", "n", (F.col("_local") + F.col("_offset")).alias("below")))
+
+
+def running_before(df: DataFrame, group: list[str], order: list[str], value: str) -> DataFrame:
+    """``df`` with ``before``, the sum of ``value`` over the earlier rows of its group, and a
+    ``row_id`` that rises in that order.
+
+    Rows are dealt by ranges of group and order, so a group with most rows is summed by many
+    tasks; what earlier ranges hold is added from a table with one row per range and group.
+    The dealt rows are checkpointed, as a repeated run could draw other ranges.  Group
+    columns must not be null.
+    """
+    shared_dir(df.sparkSession)
+    ranged = (df.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+              .withColumns({"_part": F.spark_partition_id(), "row_id": F.monotonically_increasing_id()}).checkpoint())
+    earlier = Window.unboundedPreceding, -1
+    parts = ranged.groupBy("_part", *group).agg(F.sum(value).alias("_sum"))
+    parts = parts.select("_part", *group, F.coalesce(F.sum("_sum").over(
+        Window.partitionBy(*group).orderBy("_part").rowsBetween(*earlier)), F.lit(0)).alias("_earlier"))
+    local = F.coalesce(F.sum(value).over(Window.partitionBy("_part", *group).orderBy("row_id").rowsBetween(*earlier)), F.lit(0))
+    return ranged.withColumn("_local", local).join(parts, ["_part", *group]).select(
+        *df.columns, "row_id", (F.col("_earlier") + F.col("_local")).alias("before"))

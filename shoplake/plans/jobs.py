@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from ..config import PIPELINE_TZ, Lake, run_lake
 from ..functions.parsing import parse_instant
-from ..schemas import EVENT_FIELDS, WIDENED_EVENT_FIELDS, WIDENED_EVENT_JSON_SCHEMA
-from ..sources.files import land, make_folders
+from ..schemas import EVENT_FIELDS, TYPED_EVENT_SCHEMA, WIDENED_EVENT_FIELDS, WIDENED_EVENT_JSON_SCHEMA
+from ..sources.files import make_folders
 from ..sources.landing import land_events_json as write_events_json
-from ..sources.landing import land_order_drops, read_landed_events, read_landed_lines
+from ..sources.landing import land_buffered, land_feed, land_order_drops, read_landed_events, read_landed_lines
 from ..streaming import reports
 from ..streaming.ingest import ingest_events
 from ..sources.lines import DELIVERY_FAILURES, EVENT_LINES, ORDER_LINES, read_line_table, run_date_of, \
@@ -86,11 +86,7 @@ def land_feeds(spark: SparkSession, source_dir: str, lake: Lake,
     """
     orders = order_lines(spark, source_dir) if orders is None else orders
     events = event_lines(spark, source_dir) if events is None else events
-    make_folders(lake.landing_orders, lake.landing_events)
-    return {
-        "orders": land(orders, lake.root, path_col="file_path"),
-        "events": land(events, lake.root, path_col="delivery_file"),
-    }
+    return {"orders": land_feed(orders, lake), "events": land_feed(events, lake)}
 
 
 # -- lake layers ------------------------------------------------------------
@@ -106,14 +102,14 @@ def daily_conversion(spark: SparkSession, source_dir: str,
 def bronze_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the order files, read the CSV tree and overwrite bronze orders."""
     lake = run_lake(spark, "bronze_orders")
-    land(order_lines(spark, source_dir), lake.root, path_col="file_path")
+    land_feed(order_lines(spark, source_dir), lake)
     return layers.load_bronze_orders(spark, lake)
 
 
 def bronze_events_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the event files and stream them into the bronze events table."""
     lake = run_lake(spark, "bronze_events")
-    land(event_lines(spark, source_dir), lake.root, path_col="delivery_file")
+    land_feed(event_lines(spark, source_dir), lake)
     return layers.load_bronze_events(spark, lake)
 
 
@@ -408,20 +404,17 @@ def _order_drops(spark, source_dir):
     return changes.order_drops(typed)
 
 
-def _distinct_values(df: DataFrame, col: str) -> list:
-    """The distinct non-NULL values of a low-cardinality column (dates)."""
-    return [r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct()
-            .orderBy(col).collect()]
+def staged(df: DataFrame, lake: Lake, partition: str) -> DataFrame:
+    """``df`` stored by ``partition``, so that each batch reads its own rows only."""
+    path = lake.path("staging", partition)
+    layers.write_table(df, path, [partition], lake.fmt)
+    return layers.read_table(df.sparkSession, path, lake.fmt, df.schema)
 
 
 def upsert_orders_latest_drop(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge every order drop into the current-orders table, run date by run date."""
     lake = run_lake(spark, "upsert_orders")
-    drops = _order_drops(spark, source_dir).cache()
-    current = changes.upsert_orders(drops, _distinct_values(drops, "run_date"))
-    target = lake.path("current", "orders")
-    layers.write_table(current, target, fmt=lake.fmt)
-    return layers.read_table(spark, target, lake.fmt)
+    return changes.upsert_orders(staged(_order_drops(spark, source_dir), lake, "run_date"), lake.path("current", "orders"))
 
 
 def order_drop_changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -437,24 +430,17 @@ def _arrivals(spark, source_dir, tz=PIPELINE_TZ):
 def incremental_events_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge arrival-date batches of events into silver, keeping first arrivals."""
     lake = run_lake(spark, "incremental_events")
-    rows = _arrivals(spark, source_dir, lake.tz).cache()
-    merged = changes.incremental_events_merge(rows, _distinct_values(rows, "arrival_date"),
-                                              lake.tz)
-    layers.write_table(merged, lake.silver_events, ["event_date"], lake.fmt)
-    return layers.read_table(spark, lake.silver_events, lake.fmt).select(
-        *merged.columns)
+    rows = staged(_arrivals(spark, source_dir, lake.tz), lake, "arrival_date")
+    return changes.incremental_events_merge(rows, lake.silver_events, lake.tz)
 
 
 def incremental_daily_conversion(spark: SparkSession, source_dir: str,
                                  as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Refresh the fact batch by batch, recomputing only touched event dates."""
     lake = run_lake(spark, "incremental_fact")
-    rows = _arrivals(spark, source_dir, lake.tz).cache()
-    # Every batch reads the orders again; clean them once.
-    orders = _orders(spark, source_dir).cache()
-    fact = changes.incremental_daily_conversion(
-        rows, orders, _distinct_values(rows, "arrival_date"), as_of, lake.tz)
-    return layers.publish_fact(spark, lake, fact)
+    rows = staged(_arrivals(spark, source_dir, lake.tz), lake, "arrival_date")
+    return changes.incremental_daily_conversion(rows, _orders(spark, source_dir), lake.silver_events, lake.gold_fact,
+                                                as_of, lake.tz)
 
 
 def late_event_restatement(spark: SparkSession, source_dir: str,
@@ -464,14 +450,14 @@ def late_event_restatement(spark: SparkSession, source_dir: str,
     lake = run_lake(spark, "late_events")
     lines = event_lines(spark, source_dir)
     early = lines.filter(F.col("arrival_ts") < parse_instant(F.lit(cutoff), "UTC"))
-    land(order_lines(spark, source_dir), lake.root, path_col="file_path")
-    land(early, lake.root, path_col="delivery_file")
+    land_feed(order_lines(spark, source_dir), lake)
+    land_feed(early, lake)
     before = layers.refresh(spark, lake, as_of, database=None)
     # A reliable checkpoint, not a cache: overwriting the gold path below
     # would refresh a cache that reads it.
     before = before.select("event_date", F.col("daily_visits").alias("visits_before"),
                            F.col("daily_orders").alias("orders_before")).checkpoint()
-    land(lines, lake.root, path_col="delivery_file")
+    land_feed(lines, lake)
     after = layers.refresh(spark, lake, as_of, database=None).select(
         "event_date", F.col("daily_visits").alias("visits_after"),
         F.col("daily_orders").alias("orders_after"))
@@ -506,12 +492,18 @@ def land_events_json(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_landed_events(spark, lake.landing_events, lake.tz)
 
 
+def buffered_event_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the event feed in files of at most 60 seconds of arrivals and 5 MB."""
+    lake = run_lake(spark, "buffered_landing")
+    return land_buffered(event_lines(spark, source_dir), lake.landing_events, lake.tz)
+
+
 def _land_events_before(spark, source_dir, lake, cutoff: str | None, after: bool = False):
     lines = event_lines(spark, source_dir)
     if cutoff is not None:
         edge = parse_instant(F.lit(cutoff), "UTC")
         lines = lines.filter(F.col("arrival_ts") >= edge if after else F.col("arrival_ts") < edge)
-    return land(lines, lake.root, path_col="delivery_file", time_col="arrival_ts")
+    return land_feed(lines, lake, time_col="arrival_ts")
 
 
 def stream_resume(spark: SparkSession, source_dir: str,
@@ -535,7 +527,7 @@ def stream_schema_merge(spark: SparkSession, source_dir: str,
     _land_events_before(spark, source_dir, lake, cutoff, after=True)
     ingest_events(spark, lake.landing_events, lake.bronze_events, lake.checkpoint("bronze_events"),
                   lake.tz, WIDENED_EVENT_JSON_SCHEMA, lake.fmt)
-    merged = layers.read_bronze_events(spark, lake, merge_schema=True)
+    merged = layers.read_bronze_events(spark, lake, widened=True)
     return merged.select(*EVENT_FIELDS, *WIDENED_EVENT_FIELDS)
 
 
@@ -566,7 +558,7 @@ def stream_watermark_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     out = lake.path("streams", "deduplicated")
     reports.stream_watermark_dedup(spark, lake.landing_events, out,
                                    lake.checkpoint("watermark_dedup"), lake.tz)
-    return layers.read_table(spark, out, lake.fmt)
+    return layers.read_table(spark, out, lake.fmt, TYPED_EVENT_SCHEMA)
 
 
 # -- models -----------------------------------------------------------------

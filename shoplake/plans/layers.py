@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..config import Lake
 from ..schemas import FACT_SCHEMA, SILVER_EVENT_SCHEMA, SILVER_ORDER_SCHEMA, TYPED_EVENT_SCHEMA, \
-    TYPED_ORDER_SCHEMA
+    TYPED_ORDER_SCHEMA, WIDENED_TYPED_EVENT_SCHEMA
 from ..sources.csv_tree import read_csv_tree
 from ..sources.files import make_folders
 from ..sources.tables import conform, path_exists, read_table, register_table, write_table
@@ -49,9 +49,9 @@ def read_bronze_orders(spark: SparkSession, lake: Lake) -> DataFrame:
     return read_table(spark, lake.bronze_orders, lake.fmt, TYPED_ORDER_SCHEMA)
 
 
-def read_bronze_events(spark: SparkSession, lake: Lake, merge_schema: bool = False) -> DataFrame:
-    schema = None if merge_schema else TYPED_EVENT_SCHEMA
-    return read_table(spark, lake.bronze_events, lake.fmt, schema, merge_schema=merge_schema)
+def read_bronze_events(spark: SparkSession, lake: Lake, widened: bool = False) -> DataFrame:
+    """Bronze events; ``widened`` adds the fields of the widened schema, null in older files."""
+    return read_table(spark, lake.bronze_events, lake.fmt, WIDENED_TYPED_EVENT_SCHEMA if widened else TYPED_EVENT_SCHEMA)
 
 
 def build_bronze(spark: SparkSession, lake: Lake) -> DataFrame:

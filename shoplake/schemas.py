@@ -52,6 +52,9 @@ TYPED_EVENT_SCHEMA = T.StructType([
     T.StructField("session_id", T.StringType()),
 ])
 
+WIDENED_TYPED_EVENT_SCHEMA = T.StructType(TYPED_EVENT_SCHEMA.fields + [
+    T.StructField(n, T.StringType()) for n in WIDENED_EVENT_FIELDS])
+
 SILVER_EVENT_SCHEMA = T.StructType(TYPED_EVENT_SCHEMA.fields + [
     T.StructField("event_date", T.DateType())])
 

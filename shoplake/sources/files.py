@@ -14,16 +14,13 @@ import os
 import uuid
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-MANIFEST_SCHEMA = T.StructType([
-    T.StructField("file_path", T.StringType()),
-    T.StructField("lines", T.LongType()),
-    T.StructField("bytes", T.LongType()),
-])
+MANIFEST = pa.schema([("file_path", pa.string()), ("lines", pa.int64()), ("bytes", pa.int64())])
 
 
 def _fs_and_root(root: str):
@@ -39,46 +36,51 @@ def _fs_and_root(root: str):
 
 
 def _writer(root: str, newline: str, stamp: bool):
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A task that writes sorted lines, one slice of a batch at a time, to the file they belong to."""
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = _fs_and_root(root)
-        local = type(fs).__name__ == "LocalFileSystem"
+        stamps = stamp and type(fs).__name__ == "LocalFileSystem"
         made: set[str] = set()
-        out = []
-        current, last_no, parts, nbytes, nlines, mtime = None, None, [], 0, 0, None
+        done: list[tuple[str, int, int]] = []
+        stream = name = tmp = last = latest = None
+        lines = size = 0
 
-        def flush():
-            if current is None:
+        def close() -> None:
+            if stream is None:
                 return
-            target = f"{base}/{current}"
-            folder = target.rsplit("/", 1)[0]
-            if folder not in made:
-                fs.create_dir(folder, recursive=True)
-                made.add(folder)
-            tmp = f"{folder}/.{uuid.uuid4().hex}.tmp"
-            with fs.open_output_stream(tmp) as f:
-                f.write(b"".join(parts))
-            if stamp and local and mtime is not None:
-                os.utime(tmp, (mtime, mtime))
-            fs.move(tmp, target)
-            out.append((current, nlines, nbytes))
-
-        for pdf in batches:
-            stamps = pdf["stamp"] if stamp else [None] * len(pdf)
-            for path, no, line, ts in zip(pdf["path"], pdf["no"], pdf["line"], stamps):
-                if path != current:
-                    flush()
-                    current, last_no, parts, nbytes, nlines, mtime = path, None, [], 0, 0, None
-                if ts is not None and not pd.isna(ts):
-                    mtime = max(mtime or 0.0, float(ts))
-                if no == last_no:
-                    continue  # a copy of the same physical line
-                last_no = no
-                data = (line + newline).encode("utf-8")
-                parts.append(data)
-                nbytes += len(data)
-                nlines += 1
-        flush()
-        yield pd.DataFrame(out, columns=["file_path", "lines", "bytes"])
+            stream.close()
+            if stamps and latest is not None:
+                os.utime(tmp, (latest, latest))
+            fs.move(tmp, f"{base}/{name}")
+            done.append((name, lines, size))
+
+        for batch in batches:
+            path, no = batch["path"], batch["no"].to_numpy()
+            starts = np.append(True, pc.not_equal(path[1:], path[:-1]).to_numpy(zero_copy_only=False))[:len(path)]
+            # A row with the number of the one before is a copy of the same line.
+            new = np.append(True, no[1:] != no[:-1])[:len(path)] | starts
+            starts = np.flatnonzero(starts).tolist()
+            for start, end in zip(starts, [*starts[1:], len(path)]):
+                if path[start].as_py() == name:
+                    new[start] = no[start] != last
+                else:
+                    close()
+                    name, lines, size, latest = path[start].as_py(), 0, 0, None
+                    folder = f"{base}/{name}".rsplit("/", 1)[0]
+                    if folder not in made:
+                        fs.create_dir(folder, recursive=True)
+                        made.add(folder)
+                    tmp = f"{folder}/.{uuid.uuid4().hex}.tmp"
+                    stream = fs.open_output_stream(tmp)
+                last = no[end - 1]
+                text = batch["line"].slice(start, end - start).filter(pa.array(new[start:end])).to_pylist()
+                data = "".join(line + newline for line in text).encode("utf-8")
+                stream.write(data)
+                lines, size = lines + len(text), size + len(data)
+                if stamps:
+                    latest = max(filter(None, [latest, pc.max(batch["stamp"].slice(start, end - start)).as_py()]), default=None)
+        close()
+        yield pa.RecordBatch.from_pylist([dict(zip(MANIFEST.names, row)) for row in done], MANIFEST)
 
     return write
 
@@ -104,7 +106,7 @@ def land_lines(df: DataFrame, root: str, path_col: str = "file_path",
     if time_col:
         cols.append((F.unix_micros(time_col) / F.lit(1e6)).alias("stamp"))
     rows = df.select(*cols).repartition("path").sortWithinPartitions("path", "no")
-    return rows.mapInPandas(_writer(root, newline, bool(time_col)), MANIFEST_SCHEMA)
+    return rows.mapInArrow(_writer(root, newline, bool(time_col)), "file_path string, lines long, bytes long")
 
 
 def land(df: DataFrame, root: str, **kwargs) -> dict:

@@ -25,6 +25,15 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.save(path)
 
 
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
+    """Write ``df`` in place of the partitions it has rows for; the files of all others stay.
+
+    ``df`` may read the table at ``path``: old files go when the new ones are complete.
+    """
+    (df.hint("rebalance", *partition_by).write.format(fmt).mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).save(path))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any filesystem Spark can reach."""
     jvm = spark.sparkContext._jvm
