@@ -10,15 +10,17 @@ at a time, and every piece then looks up its own place by length and rank.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .common import documents, stored
-from .tokens import encode_with_end, tokenizer_path
+from .tokens import encoded, tokenizer_path
 
 CAPACITY = 1024
 
@@ -120,8 +122,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, buckets: int = 256) -> Dat
     return placed.select(*pieces.columns, "_at.sequence_id", "_at.offset")
 
 
-def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | None = None) -> DataFrame:
-    """(doc_id, piece, start, length, ids) of every whole text.
+def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | None = None,
+                 with_ids: bool = True) -> DataFrame:
+    """(doc_id, piece, start, length, ids_crc32) of every whole text, and the ids themselves.
 
     A document is its token ids and the end id.  Longer ones are cut into pieces of
     ``capacity`` ids, the first of which may be shorter.  ``ids`` are little-endian
@@ -129,20 +132,25 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | Non
     """
     path = tokenizer_path(tokenizer)
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc_ids, rows = batch["doc_id"].tolist(), []
-            for at, ids in encode_with_end(path, batch["text"].tolist()):
-                n, start, piece = len(ids) // 4, 0, 0
-                while start < n:
-                    length = (n - start) % capacity or capacity
-                    rows.append((doc_ids[at], piece, start, length, ids[4 * start:4 * (start + length)]))
-                    start, piece = start + length, piece + 1
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
-            yield out.astype({"doc_id": "Int64"})
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        cut, "doc_id long, piece int, start long, length long, ids binary")
+            for part, ids, sizes in encoded(path, batch):
+                pieces = -(-sizes // capacity)
+                doc = np.repeat(np.arange(len(sizes)), pieces)
+                piece = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                end = sizes[doc] - (pieces[doc] - 1 - piece) * capacity
+                start = np.maximum(end - capacity, 0)
+                before = (np.cumsum(sizes) - sizes)[doc]
+                found = [ids[a:b].tobytes() for a, b in zip((before + start).tolist(), (before + end).tolist())]
+                columns = [part["doc_id"].take(pa.array(doc)), pa.array(piece.astype(np.int32)), pa.array(start),
+                           pa.array(end - start), pa.array(list(map(zlib.crc32, found)), pa.int64())]
+                names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+                if with_ids:
+                    columns, names = [*columns, pa.array(found, pa.binary())], [*names, "ids"]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        cut, "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids)
 
 
 def assemble(placed: DataFrame) -> DataFrame:
@@ -155,9 +163,7 @@ def assemble(placed: DataFrame) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Where each piece of every document stands: doc_id, piece, start, length,
     ids_crc32, sequence_id, offset."""
-    digests = token_pieces(docs, CAPACITY, tokenizer).select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(stored(digests, "pieces"))
+    return pack(stored(token_pieces(docs, CAPACITY, tokenizer, with_ids=False), "pieces"))
 
 
 def packed_sequences(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -13,14 +13,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .common import documents, stored
-from .tokens import encode_with_end, tokenizer_path
+from .tokens import encoded, tokenizer_path
 
 BLOCK_TOKENS = 4_000_000
 BLOCKS = ("part int, block int, n_tokens long, doc_ids array<long>, lengths array<long>, "
@@ -64,29 +63,36 @@ def token_blocks(docs: DataFrame, tokenizer: str | None = None, block_tokens: in
     """
     path = tokenizer_path(tokenizer)
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, block, held, size, doc_ids = TaskContext.get().partitionId(), 0, [], 0, []
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, block, held, lengths, doc_ids = TaskContext.get().partitionId(), 0, [], [], []
 
-        def row() -> pd.DataFrame:
-            coded = encode_block(np.frombuffer(b"".join(held), "<u4"))
-            return pd.DataFrame([[part, block, size, doc_ids, [len(x) // 4 for x in held], *coded]],
-                                columns=["part", "block", "n_tokens", "doc_ids", "lengths",
-                                         "ids_by_rank", "control", "data"])
+        def row() -> pa.RecordBatch:
+            ids = np.concatenate(held)
+            values = [part, block, len(ids), doc_ids, lengths, *encode_block(ids)]
+            return pa.RecordBatch.from_pylist([dict(zip(schema.names, values))], schema)
 
         for batch in batches:
-            ids_of = [None if pd.isna(x) else int(x) for x in batch["doc_id"]]
-            for at, ids in encode_with_end(path, batch["text"].tolist()):
-                held.append(ids)
-                doc_ids.append(ids_of[at])
-                size += len(ids) // 4
-                if size >= block_tokens:
-                    yield row()
-                    block, held, size, doc_ids = block + 1, [], 0, []
+            for rows, ids, sizes in encoded(path, batch):
+                names, sizes = rows["doc_id"].to_pylist(), sizes.tolist()
+                first = at = start = 0  # of the documents, and of their ids, that are not held yet
+                size = sum(map(len, held))
+                for i, n in enumerate(sizes):
+                    at, size = at + n, size + n
+                    if size >= block_tokens or i == len(sizes) - 1:
+                        held.append(ids[start:at])
+                        lengths += sizes[first:i + 1]
+                        doc_ids += names[first:i + 1]
+                        first, start = i + 1, at
+                    if size >= block_tokens:
+                        yield row()
+                        block, size, held, lengths, doc_ids = block + 1, 0, [], [], []
         if held:
             yield row()
 
+    schema = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("n_tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
+                        ("lengths", pa.list_(pa.int64())), ("ids_by_rank", pa.binary()), ("control", pa.binary()), ("data", pa.binary())])
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    return ordered.mapInPandas(encode, BLOCKS)
+    return ordered.mapInArrow(encode, BLOCKS)
 
 
 def read_token_blocks(blocks: DataFrame) -> DataFrame:
