@@ -69,6 +69,10 @@ class Lake:
     def bronze_events(self) -> str:
         return self.path("bronze", "events")
 
+    @property
+    def bronze_event_versions(self) -> str:
+        return self.path("bronze", "events_versions")
+
     @property
     def silver_orders(self) -> str:
         return self.path("silver", "orders")

@@ -120,6 +120,43 @@ def bronze_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return layers.build_bronze(spark, lake)
 
 
+def compact_bronze_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest the event files, then rewrite the many small bronze files into few large ones."""
+    lake = run_lake(spark, "compaction")
+    land_feed(event_lines(spark, source_dir), lake)
+    layers.load_bronze_events(spark, lake)
+    layers.compact_bronze_events(spark, lake)
+    return layers.read_bronze_events(spark, lake)
+
+
+def single_layer_runs(spark: SparkSession, source_dir: str, first_day: str = "2024-05-01",
+                      as_of: dt.date | str = DEFAULT_AS_OF, database: str = "lake") -> DataFrame:
+    """Run single layers on a lake that persists, before and after the files from ``first_day`` on land.
+
+    One row per run with the sizes of all tables after it: a run changes its own layer only.
+    """
+    lake = run_lake(spark, "single_layers")
+    orders, events = order_lines(spark, source_dir), event_lines(spark, source_dir)
+    midnight = parse_instant(F.lit(f"{first_day}T00:00:00"), lake.tz)
+    early_files = events.groupBy("delivery_file").agg(F.min("arrival_ts").alias("first")).filter(F.col("first") < midnight)
+    early_order = F.coalesce(run_date_of("file_path") < F.lit(first_day).cast("date"), F.lit(False))
+    run_layer = {"bronze": lambda: layers.build_bronze(spark, lake),
+                 "silver": lambda: (layers.build_silver(spark, lake), layers.register_silver(spark, lake, database)),
+                 "gold": lambda: layers.build_gold(spark, lake, as_of, database=database)}
+    land_feeds(spark, source_dir, lake, events.join(early_files, "delivery_file", "left_semi"), orders.filter(early_order))
+    rows = []
+    for run, layer in enumerate(("bronze", "silver", "gold", "bronze", "gold", "silver", "gold"), 1):
+        if run == 4:
+            land_feeds(spark, source_dir, lake, events.join(early_files, "delivery_file", "left_anti"), orders.filter(~early_order))
+        run_layer[layer]()
+        sizes = [read(spark, lake).count() for read in (layers.read_bronze_orders, layers.read_bronze_events,
+                                                        layers.read_silver_orders, layers.read_silver_events)]
+        fact = layers.read_fact(spark, lake).agg(F.sum("daily_visits"), F.sum("daily_orders")).first()
+        rows.append((run, layer, *sizes, fact[0] or 0, fact[1] or 0))
+    return spark.createDataFrame(rows, "run int, layer string, bronze_orders long, bronze_events long, silver_orders long, "
+                                       "silver_events long, fact_visits long, fact_orders long")
+
+
 def silver_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed orders deduplicated and stored partitioned by year/month/day."""
     lake = run_lake(spark, "silver_orders")

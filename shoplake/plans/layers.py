@@ -15,20 +15,25 @@ events rebuild when orders fail; the refresh stops at the first failed layer.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..config import Lake
 from ..schemas import FACT_SCHEMA, SILVER_EVENT_SCHEMA, SILVER_ORDER_SCHEMA, TYPED_EVENT_SCHEMA, \
     TYPED_ORDER_SCHEMA, WIDENED_TYPED_EVENT_SCHEMA
 from ..sources.csv_tree import read_csv_tree
 from ..sources.files import make_folders
-from ..sources.tables import conform, path_exists, read_table, register_table, write_table
+from ..sources.tables import conform, path_exists, read_named, read_table, register_table, write_table
 from ..streaming.ingest import ingest_events
 from .conversion import daily_conversion
 from .refine import clean_events, clean_orders, type_orders
 
 
+VERSION_SCHEMA = "version long, folder string, file string"
+
+
 # -- bronze -----------------------------------------------------------------
 
 def load_bronze_orders(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -50,8 +55,49 @@ def read_bronze_orders(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def read_bronze_events(spark: SparkSession, lake: Lake, widened: bool = False) -> DataFrame:
-    """Bronze events; ``widened`` adds the fields of the widened schema, null in older files."""
-    return read_table(spark, lake.bronze_events, lake.fmt, WIDENED_TYPED_EVENT_SCHEMA if widened else TYPED_EVENT_SCHEMA)
+    """Bronze events; ``widened`` adds the fields of the widened schema, null in older files.
+
+    Files that were compacted are read from the compacted version, the others as the stream left them.
+    """
+    schema = WIDENED_TYPED_EVENT_SCHEMA if widened else TYPED_EVENT_SCHEMA
+    sink = read_table(spark, lake.bronze_events, lake.fmt, schema)
+    version = latest_compaction(spark, lake)
+    if version is None:
+        return sink
+    folder, covered = version
+    rows = spark.read.format(lake.fmt).schema(schema).load(folder)
+    later = sorted(set(sink.inputFiles()) - covered)
+    return rows.unionAll(spark.read.format(lake.fmt).schema(schema).load(later)) if later else rows
+
+
+def latest_compaction(spark: SparkSession, lake: Lake) -> tuple[str, set[str]] | None:
+    """The folder of the newest compacted version and the stream's files that it holds."""
+    versions = read_table(spark, lake.bronze_event_versions, schema=VERSION_SCHEMA)
+    newest = versions.agg(F.max("version")).first()[0]
+    if newest is None:
+        return None
+    rows = versions.filter(F.col("version") == newest).collect()  # as many as Spark's own list of the files
+    return rows[0]["folder"], {r["file"] for r in rows}
+
+
+def compact_bronze_events(spark: SparkSession, lake: Lake, target_bytes: int = 128 * 2 ** 20) -> None:
+    """Rewrite all bronze events of now into files of about ``target_bytes``.
+
+    The rows go to a new folder.  The version table then names it and the stream's files it holds, in one commit,
+    so readers see either the old files or the new ones.  The stream's own files and checkpoint stay
+    untouched: a later ingest still adds unseen files only.
+    """
+    files = read_table(spark, lake.bronze_events, lake.fmt, TYPED_EVENT_SCHEMA).inputFiles()
+    if not files:
+        return
+    rows = read_bronze_events(spark, lake, widened=True)
+    sizes = spark.read.format("binaryFile").load(rows.inputFiles()).select("length")
+    size = sizes.agg(F.sum("length")).first()[0]
+    version = time.time_ns()
+    folder = f"{lake.bronze_events}_compacted/{version}"
+    rows.repartition(-(-size // target_bytes)).write.format(lake.fmt).save(folder)
+    record = spark.createDataFrame([(version, folder, f) for f in files], VERSION_SCHEMA)
+    record.coalesce(1).write.mode("append").parquet(lake.bronze_event_versions)
 
 
 def build_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -118,11 +164,16 @@ def read_fact(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def build_gold(spark: SparkSession, lake: Lake, as_of: dt.date | str,
-               money_scale: int | None = None) -> DataFrame:
-    """Compute the fact from the stored silver tables and publish it."""
-    fact = daily_conversion(read_silver_events(spark, lake), read_silver_orders(spark, lake),
-                            as_of, money_scale)
-    return publish_fact(spark, lake, fact)
+               money_scale: int | None = None, database: str | None = None) -> DataFrame:
+    """Compute the fact from the stored silver tables and publish it.
+
+    With ``database`` they are read by the names that :func:`register_silver` gave them.
+    """
+    if database:
+        events, orders = (read_named(spark, f"{database}.{t}") for t in ("silver_events", "silver_orders"))
+    else:
+        events, orders = read_silver_events(spark, lake), read_silver_orders(spark, lake)
+    return publish_fact(spark, lake, daily_conversion(events, orders, as_of, money_scale))
 
 
 # -- catalog and refresh ----------------------------------------------------
@@ -131,6 +182,14 @@ LAKE_TABLES = ("bronze_orders", "bronze_events", "silver_orders", "silver_events
                "daily_conversion")
 
 
+def register_silver(spark: SparkSession, lake: Lake, database: str) -> None:
+    """Give the stored silver tables names, so that the gold job needs no paths."""
+    for table, path, schema, parts in (
+            ("silver_orders", lake.silver_orders, SILVER_ORDER_SCHEMA, ["year", "month", "day"]),
+            ("silver_events", lake.silver_events, SILVER_EVENT_SCHEMA, ["event_date"])):
+        register_table(spark, f"{database}.{table}", path, schema, lake.fmt, parts)
+
+
 def register_lake(spark: SparkSession, lake: Lake, database: str = "lake") -> DataFrame:
     """Register every stored layer under ``database`` and count each by name."""
     spec = {
