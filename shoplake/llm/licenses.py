@@ -33,33 +33,67 @@ NOTICES = {
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd-text",
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2.0",
     "all rights reserved no part of this publication may be reproduced": "all-rights-reserved",
+    # Whole license texts, without their titles and copyright lines.
+    """permission is hereby granted free of charge to any person obtaining a copy of this software and associated
+    documentation files the software to deal in the software without restriction including without limitation the
+    rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit
+    persons to whom the software is furnished to do so subject to the following conditions the above copyright notice
+    and this permission notice shall be included in all copies or substantial portions of the software the software is
+    provided as is without warranty of any kind express or implied including but not limited to the warranties of
+    merchantability fitness for a particular purpose and noninfringement in no event shall the authors or copyright
+    holders be liable for any claim damages or other liability whether in an action of contract tort or otherwise
+    arising from out of or in connection with the software or the use or other dealings in the software""": "mit-full",
+    """permission to use copy modify and or distribute this software for any purpose with or without fee is hereby
+    granted provided that the above copyright notice and this permission notice appear in all copies the software is
+    provided as is and the author disclaims all warranties with regard to this software including all implied
+    warranties of merchantability and fitness in no event shall the author be liable for any special direct indirect
+    or consequential damages or any damages whatsoever resulting from loss of use data or profits whether in an action
+    of contract negligence or other tortious action arising out of or in connection with the use or performance of
+    this software""": "isc-full",
+    """redistribution and use in source and binary forms with or without modification are permitted provided that the
+    following conditions are met 1 redistributions of source code must retain the above copyright notice this list of
+    conditions and the following disclaimer 2 redistributions in binary form must reproduce the above copyright notice
+    this list of conditions and the following disclaimer in the documentation and or other materials provided with the
+    distribution this software is provided by the copyright holders and contributors as is and any express or implied
+    warranties including but not limited to the implied warranties of merchantability and fitness for a particular
+    purpose are disclaimed in no event shall the copyright holder or contributors be liable for any direct indirect
+    incidental special exemplary or consequential damages including but not limited to procurement of substitute goods
+    or services loss of use data or profits or business interruption however caused and on any theory of liability
+    whether in contract strict liability or tort including negligence or otherwise arising in any way out of the use
+    of this software even if advised of the possibility of such damage""": "bsd-2-clause-full",
 }
 MIN_CONTAINMENT = 0.9
 WINDOW = 1.5  # words in which a notice may stand, as a multiple of its own
-# Letters, digits and everything outside ASCII; the rest separates words.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
-GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+# All ASCII characters but letters and digits separate words.
+GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
 
 
-def n_words(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(WORD + "++")).cast("long")
+def spaced(text: Column) -> Column:
+    """The words of a text in lower case, each with a space on both sides.
+
+    Phrases written alike are then found as plain text, and neighbours share no character.
+    The kelvin sign would become the letter k and is kept apart.
+    """
+    words = F.trim(F.regexp_replace(F.lower(F.replace(text, F.lit("\u212a"), F.lit("\ufffd"))), GAP, "  "))
+    return F.when(words == "", "").otherwise(F.concat(F.lit(" "), words, F.lit(" ")))
 
 
-def phrase_pattern(phrase: str) -> str:
-    """Matches whole words in a row, in either case of ASCII letters."""
-    return f"(?<!{WORD})" + f"{GAP}++".join(f"(?i:{w})" for w in phrase.split()) + f"(?!{WORD})"
+def n_words(words: Column) -> Column:
+    """The number of words in a ``spaced`` text."""
+    spaces = F.octet_length(words) - F.octet_length(F.replace(words, F.lit(" "), F.lit("")))
+    return (spaces / 2).cast("long")
 
 
-def phrase_places(text: Column, phrases: dict[str, str]) -> Column:
-    """Per phrase a struct of label, number of places, and the first and last word number;
-    null where a text lacks the phrase."""
+def phrase_places(words: Column, phrases: dict[str, str]) -> Column:
+    """Per phrase in a ``spaced`` text a struct of label, number of places, and the first and last
+    word number; null where a text lacks the phrase.  No phrase may begin with its own end."""
     def places(phrase: str, label: str) -> Column:
-        pattern = phrase_pattern(phrase)
-        around = F.split(text, pattern, -1)
-        last = n_words(text) - n_words(F.element_at(around, -1)) - len(phrase.split())
-        return F.when(text.rlike(pattern), F.struct(
-            F.lit(label).alias("label"), (F.size(around) - 1).cast("long").alias("n"),
-            n_words(around[0]).alias("first"), last.alias("last")))
+        plain = f" {'  '.join(phrase.split())} "
+        left = F.octet_length(words) - F.octet_length(F.replace(words, F.lit(plain), F.lit("")))
+        last = n_words(words) - n_words(F.substring_index(words, plain, -1)) - len(phrase.split())
+        return F.when(F.contains(words, F.lit(plain)), F.struct(
+            F.lit(label).alias("label"), (left / len(plain)).cast("long").alias("n"),
+            n_words(F.substring_index(words, plain, 1)).alias("first"), last.alias("last")))
 
     return F.filter(F.array(*(places(p, x) for p, x in phrases.items())), lambda x: x.isNotNull())
 
@@ -130,8 +164,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     exact phrase, else the containment of the best notice.  A null text is empty.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = docs.select("doc_id", n_words(F.col("text")).alias("n_words"),
-                        phrase_places(F.col("text"), PHRASES).alias("places"))
+    words = F.col("words")
+    found = docs.select("doc_id", spaced(F.col("text")).alias("words")).select(
+        "doc_id", n_words(words).alias("n_words"), phrase_places(words, PHRASES).alias("places"))
     notices = similar_notices(docs).withColumnRenamed("doc_id", "_doc_id")
     labels = F.array_sort(F.array_distinct("places.label"))
     every = F.array_sort(F.array_union(labels, F.coalesce("notice_labels", F.array().cast("array<string>"))))
