@@ -81,13 +81,16 @@ def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
     return headers, rest[:int(headers["Content-Length"])]
 
 
-def derived_records(responses: DataFrame) -> DataFrame:
+def derived_records(responses: DataFrame, converted: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Two records per response (page_id, url, html), which may also carry record_id,
     warc_date and http_headers.
 
+    Every record needs a date: that of its response, or else ``converted``, the time of conversion.  It
+    is a parameter so that reruns agree.
+
     A response without a record_id is referred to by a name-based one of its page_id, URL and
     payload; the ids of derived records follow from it, so a rerun gives the same
-    records.  A null page is an empty one; a null URL or date is left out.
+    records, and repeated rows repeated ones.  A null page is an empty one; a null URL is left out.
     """
     def kept(name: str):
         return (F.col(name) if name in responses.columns else F.lit(None)).cast("string").alias(name)
@@ -98,14 +101,14 @@ def derived_records(responses: DataFrame) -> DataFrame:
             ("content_length", pa.int64()), ("record", pa.binary())])
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
-                rows = [r for page in batch.slice(at, 500).to_pylist() for r in derive_page(page)]
+                rows = [r for page in batch.slice(at, 500).to_pylist() for r in derive_page(page, converted)]
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     columns = [F.col("page_id").cast("long"), *map(kept, ("url", "html", "record_id", "warc_date", "http_headers"))]
     return responses.select(*columns).mapInArrow(derive, RECORDS)
 
 
-def derive_page(page: dict) -> list[dict]:
+def derive_page(page: dict, converted: str) -> list[dict]:
     """The metadata and the conversion record of one response."""
     payload = (page["html"] or "").encode("utf-8", "replace")
     payload_digest, url = digest(payload), page["url"]
@@ -121,7 +124,7 @@ def derive_page(page: dict) -> list[dict]:
     for kind, (content_type, content) in blocks.items():
         block = content.encode("utf-8", "replace")
         record_id = f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{source} {kind}').urn}>"
-        headers = {"WARC-Record-ID": record_id, "WARC-Date": page["warc_date"], "WARC-Target-URI": url,
+        headers = {"WARC-Record-ID": record_id, "WARC-Date": page["warc_date"] or converted, "WARC-Target-URI": url,
                    "WARC-Refers-To": source, "WARC-Block-Digest": digest(block), "Content-Type": content_type}
         rows.append({"page_id": page["page_id"], "record_type": kind, "record_id": record_id, "refers_to": source,
                      "target_uri": url, "payload_digest": payload_digest, "block_digest": headers["WARC-Block-Digest"],

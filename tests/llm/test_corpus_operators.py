@@ -12,6 +12,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -36,14 +37,18 @@ def frame(spark, rows):
 @pytest.fixture(scope="module")
 def tokenizer():
     t = Tokenizer.from_file(tokens.tokenizer_path())
-    t.encode_special_tokens = True
     return lambda text: np.array(t.encode(text or "", add_special_tokens=False).ids + [2], "<u4")
 
 
 def test_word_cache_gives_the_tokenizers_ids(tokenizer):
     texts = [t for _, t in ODD] + [prose(1), "a\u2003 b\x1c \n c", "it's  3 dots...\n\n\n end \t", "\n\n", "tab\t\tx"]
-    encoder = tokens.WordCachedEncoder(tokens.tokenizer_path())
-    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == [tokenizer(t)[:-1].tolist() for t in texts]
+    rng, signs = random.Random(6), [*"  \n\n\t\r\xa0\u2003\x1c\0ab1é你!,.'\"", "'s", "word", "<|endoftext|>"]
+    texts += ["".join(rng.choices(signs, k=rng.randint(0, 12))) for _ in range(5000)]
+    encoder = tokens.WordCachedEncoder(tokens.tokenizer_path(), max_words=500)
+    for at in range(0, len(texts), 100):
+        ids, sizes = encoder.encode(pa.array(texts[at:at + 100]))
+        want = [tokenizer(t) for t in texts[at:at + 100]]
+        assert sizes.tolist() == list(map(len, want)) and ids.tolist() == np.concatenate(want).tolist()
 
 
 def test_packing_is_gapless_and_best_fit(spark, tokenizer):
@@ -65,6 +70,18 @@ def test_packing_is_gapless_and_best_fit(spark, tokenizer):
     assert got["sequence_id"].nunique() == len(room)
 
 
+def test_token_files_of_a_stored_corpus(spark, tokenizer, workdir):
+    rows = ODD + [(i, prose(i)) for i in range(10, 30)]
+    frame(spark, rows).write.parquet(f"{workdir}/documents.parquet")
+    start, want = 0, []
+    for i, t in sorted(rows, key=lambda r: (r[0] is not None, r[0])):
+        ids = tokenizer(t)
+        want.append((i, start, len(ids), zlib.crc32(ids.tobytes())))
+        start += len(ids)
+    got = token_files.token_file_digests(spark, workdir).collect()
+    assert sorted(map(tuple, got), key=lambda r: r[1]) == want
+
+
 def test_packing_nothing(spark):
     assert packing.pack_documents(frame(spark, [])).count() == 0
 
@@ -121,29 +138,50 @@ def test_near_duplicates_equal_brute_force(spark):
 def test_repeated_lines_stay_once(spark):
     a, b, c = prose(1, 60), prose(2, 20), prose(3, 12)
     near = a.replace(a.split()[30], "changed", 1)
-    rows = [(1, f"{a}\n{b}\n\nshort line"), (2, f"{c}\n{a}\nshort line"), (3, f"{b.upper()}!"), (4, None), (None, a), (5, "")]
+    rows = [(1, f"{a}\n{b}\n\nshort line"), (2, f"{c}\n{a}\nShort line.\n--"), (3, f"{b.upper()}!"), (4, None), (None, a), (5, "")]
     got = {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_lines(frame(spark, rows)).collect()}
-    assert got == {1: rows[0][1], 2: f"{c}\nshort line", 3: "", 4: None, None: a, 5: ""}
+    assert got == {1: rows[0][1], 2: f"{c}\n--", 3: "", 4: None, None: a, 5: ""}
     left, right = (line_dedup.edit_similarity(*map(pd.Series, ([a], [x])))[0] for x in (near, b))
     assert left > 0.95 and right < 0.5
 
 
-def test_repeated_lines_are_those_that_edit_similarity_finds(spark):
-    rng, lines = random.Random(4), []
-    for size in (8, 10, 20, 50, 100):
+def test_edited_lines_are_found(spark):
+    """At least 0.9 of the lines that edit similarity finds, at each share of edited words and for each length."""
+    rng, lines, about = random.Random(4), [], []
+    for size in (3, 5, 7, 9, 10, 15, 20, 50, 100):
         for share in (0.01, 0.05, 0.1, 0.15, 0.2):
-            for _ in range(4):
+            for _ in range(20):
                 line = prose(rng.random(), size).split()
                 lines.append(" ".join(line))
                 for k in rng.sample(range(size), int(share * size)):
                     line[k] = rng.choice([f"new{k}", f"{line[k]} new", ""])  # replaced, inserted or deleted
                 lines.append(" ".join(line))
-    pairs = [(i, k) for i in range(len(lines)) for k in range(i)
-             if min(len(lines[i].split()), len(lines[k].split())) >= line_dedup.MIN_WORDS]
-    similar = line_dedup.edit_similarity(*(pd.Series([lines[p[n]] for p in pairs]) for n in (0, 1))) >= line_dedup.MIN_SIMILARITY
-    want = {i for (i, _), same in zip(pairs, similar) if same}
-    got = line_dedup.repeated_lines(frame(spark, list(enumerate(lines))).select("doc_id", "text")).collect()
-    assert {r["doc_id"] for r in got} == want and len(want) > 80
+                about += [None, (size, share)]
+    want = line_dedup.edit_similarity(pd.Series(lines[::2]), pd.Series(lines[1::2])) >= line_dedup.MIN_SIMILARITY
+    want = {2 * i + 1 for i, same in enumerate(want) if same}
+    got = {r["doc_id"] for r in line_dedup.repeated_lines(frame(spark, list(enumerate(lines))).select("doc_id", "text")).collect()}
+    for part in (0, 1):
+        asked, found = Counter(about[i][part] for i in want), Counter(about[i][part] for i in want & got)
+        assert all(found[x] >= 0.9 * asked[x] for x in asked), (asked, found)
+    assert len(want) > 800 and len(got - want) < 10  # some lines of three words are alike by chance
+
+
+def test_a_common_phrase_links_no_unlike_lines(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "ALIKE", 5)
+    phrase, rows = prose(77, 12), []
+    for i in range(40):
+        line = f"{prose(i, 15)} {phrase} {prose(i + 500, 15)}"
+        rows += [(2 * i, line), (2 * i + 1, line.replace(line.split()[3], "other", 1))]
+    got = line_dedup.repeated_lines(frame(spark, rows).select("doc_id", "text")).collect()
+    assert {r["doc_id"] for r in got} == {2 * i + 1 for i in range(40)}
+
+
+def test_lines_of_a_script_without_spaces(spark):
+    rng = random.Random(1)
+    line = "".join(chr(rng.randrange(0x4e00, 0x5e00)) for _ in range(60))
+    rows = [(1, line), (2, line[:30] + "\u4e00" + line[31:]), (3, line[::-1])]
+    got = line_dedup.repeated_lines(frame(spark, rows).select("doc_id", "text")).collect()
+    assert [r["doc_id"] for r in got] == [2]
 
 
 def test_decontamination_finds_edited_copies(spark):
@@ -204,6 +242,22 @@ def test_license_places_and_notices(spark):
     assert (got[1]["n_words"], got[1]["first_word"], got[1]["labels"], got[1]["score"]) == (0, None, "", 0.0)
 
 
+def test_license_places_equal_brute_force(spark):
+    rng = random.Random(8)
+    words = [*"GNU gnu General public LICENSE License apache cc CC by BY mit é kelvin\u212a mİt licenseé x 1".split(), "", "\0"]
+    rows = ODD + [(100 + i, "".join(rng.choice(words) + rng.choice([" ", "  ", "-", "\n", ".\t", "_"]) for _ in range(rng.randint(1, 60))))
+                  for i in range(2000)]
+    got = {r["doc_id"]: r for r in licenses.scan_licenses(frame(spark, rows)).collect()}
+    for i, text in rows:
+        lowered = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+        found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+        places = [(k, label) for phrase, label in licenses.PHRASES.items() for k in range(len(found))
+                  if found[k:k + len(phrase.split())] == phrase.split()]
+        want = (len(found), len(places), min(places)[0] if places else None, max(places)[0] if places else None,
+                ",".join(sorted({x for _, x in places})))
+        assert tuple(got[i][c] for c in ("n_words", "n_base", "first_word", "last_word", "base_labels")) == want, text
+
+
 def test_notices_are_found_across_lines_but_not_scattered(spark):
     wrapped = {
         "mit-text": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and",
@@ -262,6 +316,7 @@ def test_derived_web_records_round_trip(spark):
     got = {(r["page_id"], r["record_type"]): r for r in derivatives.derived_records(pages).collect()}
     headers, text = derivatives.parse_record(bytes(got[1, "conversion"]["record"]))
     assert text.decode() == "One two\nthree" and headers["WARC-Block-Digest"] == derivatives.digest(text)
+    assert headers["WARC-Date"] == "1970-01-01T00:00:00Z"
     assert got[1, "conversion"]["refers_to"] == got[1, "metadata"]["refers_to"] == headers["WARC-Refers-To"]
     fields = derivatives.parse_record(bytes(got[1, "metadata"]["record"]))[1].decode().split("\r\n")
     assert "title: A & B" in fields and "outlink: /next" in fields
