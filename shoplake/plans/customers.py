@@ -13,11 +13,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..config import PIPELINE_TZ
+from ..functions.parsing import local_date
 from ..functions.ratios import safe_ratio
 from ..functions.text import channel_key, strip_ws, whole_number
 from ..operators.dedup import order_struct
 from ..operators.ranking import rows_below
 from ..operators.scalars import with_totals
+from .traffic import session_carts
 
 
 def _month(c):
@@ -264,6 +267,21 @@ def first_touch_attribution(orders: DataFrame, events: DataFrame) -> DataFrame:
                  revenue_of("revenue").alias("revenue")))
 
 
+def abandoned_carts(orders: DataFrame, events: DataFrame, tz: str = PIPELINE_TZ, days: int = 1) -> DataFrame:
+    """Sessions with a cart that the customer ordered nothing for, neither on its local date nor up to ``days`` later.
+
+    Each order date is listed with the cart dates it answers, so carts are matched by equal customer
+    and date.
+    """
+    carts = session_carts(events).withColumn("_day", local_date("cart_time", tz))
+    answered = (attributable_orders(orders)
+                .select(F.col("cid").alias("customer_id"),
+                        F.explode(F.array(*[F.date_sub("order_date", n) for n in range(days + 1)])).alias("_day"))
+                .distinct())
+    return carts.join(answered, ["customer_id", "_day"], "left_anti").select(
+        "customer_id", "session_start", "cart_time", "reached_checkout", "products")
+
+
 def visit_to_order_lag(orders: DataFrame, events: DataFrame) -> DataFrame:
     """Orders per month and days since the customer's first visit."""
     days = attributable_orders(orders)

@@ -263,6 +263,10 @@ def sessionize_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return traffic.sessionize_events(_events(spark, source_dir))
 
 
+def search_term_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.search_term_performance(_events(spark, source_dir))
+
+
 def session_conversion_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     return traffic.session_conversion_segments(_events(spark, source_dir))
 
@@ -361,6 +365,10 @@ def visit_to_order_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.visit_to_order_lag(_orders(spark, source_dir), _events(spark, source_dir))
 
 
+def abandoned_carts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.abandoned_carts(_orders(spark, source_dir), _events(spark, source_dir))
+
+
 def fact_reconciliation(spark: SparkSession, source_dir: str,
                         as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     events, orders = _events(spark, source_dir), _orders(spark, source_dir)
@@ -458,6 +466,14 @@ def order_drop_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return changes.order_drop_changes(_order_drops(spark, source_dir))
 
 
+def revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    return changes.revenue_restatements(_order_drops(spark, source_dir))
+
+
+def orders_lost_to_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return changes.orders_lost_to_dedup(typed_orders(order_lines(spark, source_dir), keep=["file_path", "line_no"]))
+
+
 def _arrivals(spark, source_dir, tz=PIPELINE_TZ):
     rows = typed_events(event_lines(spark, source_dir), tz,
                         keep=["arrival_ts", "delivery_file", "line_no"])

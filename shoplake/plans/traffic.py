@@ -179,6 +179,47 @@ def sessionize_events(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
         F.max(F.coalesce(checkout, F.lit(False))).alias("checkout"))
 
 
+def session_carts(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Rebuilt sessions that visited the cart: when they last did, whether they reached the
+    checkout, and the distinct products they viewed, ascending."""
+    ev = events.filter(F.col("customer_id").isNotNull() & F.col("event_time").isNotNull())
+    ev = (session_starts(ev, ["customer_id"], "event_time", gap_seconds)
+          .select("customer_id", "session_start", "event_time", page_key("page").alias("key")))
+    sessions = ev.groupBy("customer_id", "session_start").agg(
+        F.max(F.when(F.col("key") == "/cart", F.col("event_time"))).alias("cart_time"),
+        F.max(F.coalesce(F.col("key") == "/checkout", F.lit(False))).alias("reached_checkout"),
+        F.sort_array(F.collect_set(product_id("key"))).alias("products"))
+    return sessions.filter(F.col("cart_time").isNotNull())
+
+
+def search_term(page) -> F.Column:
+    """The term of a '/search?q=<term>' page, else NULL: lower-cased, up to the next '&', without
+    trailing '/', white space collapsed."""
+    text = F.regexp_extract(F.lower(strip_ws(page)), r"^/search\?q=([^&]*)", 1)
+    term = F.regexp_replace(strip_ws(F.regexp_replace(text, "/+$", "")), r"\s+", " ")
+    return F.nullif(term, F.lit(""))
+
+
+def search_term_performance(events: DataFrame) -> DataFrame:
+    """Searches per term, the sessions they came from, and how many of these went on to view a product or check out.
+
+    What followed a search is told by two times: a session's first search for the term and its last
+    product view (or checkout).  Events are never paired with each other.
+    """
+    key = page_key("page")
+    searches = (events.select(search_term("page").alias("term"), "session_id", "event_time").filter(F.col("term").isNotNull())
+                .groupBy("term", "session_id").agg(F.count(F.lit(1)).alias("searches"), F.min("event_time").alias("searched")))
+    followed = (events.filter(F.col("session_id").isNotNull() & F.col("event_time").isNotNull())
+                .select("session_id", F.when(product_id(key).isNotNull(), F.col("event_time")).alias("viewed"),
+                        F.when(key == "/checkout", F.col("event_time")).alias("checked_out"))
+                .filter(F.coalesce("viewed", "checked_out").isNotNull())
+                .groupBy("session_id").agg(F.max("viewed").alias("viewed"), F.max("checked_out").alias("checked_out")))
+    return searches.join(followed, "session_id", "left").groupBy("term").agg(
+        F.sum("searches").alias("searches"), F.count("session_id").alias("sessions"),
+        F.count_if(F.col("viewed") >= F.col("searched")).alias("product_sessions"),
+        F.count_if(F.col("checked_out") >= F.col("searched")).alias("checkout_sessions"))
+
+
 def session_conversion_segments(events: DataFrame,
                                 gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Checkout rate of rebuilt sessions by first channel, device and length."""
