@@ -9,10 +9,13 @@ shared checkpoint folder, so a lost executor recomputes at most a few rounds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import shared_dir
+from .scalars import with_totals
+
+PAIRS_PER_TASK = 1_000_000
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
@@ -23,6 +26,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
     smaller neighbours are linked to the smallest of them, until each component is
     one star around its smallest node.  Minima are summed before the shuffle and a
     round never links more pairs than it reads, so one component may hold most nodes.
+    A round is spread over one task for each ``PAIRS_PER_TASK`` pairs, so a small graph is not shuffled at all.
     """
     shared_dir(edges.sparkSession)
 
@@ -32,8 +36,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
     def linked(pairs: DataFrame) -> DataFrame:
         return pairs.filter("u <> v").distinct()
 
-    def one_round(stars: DataFrame) -> DataFrame:
-        both = stars.unionAll(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    def one_round(stars: DataFrame, pairs: int) -> DataFrame:
+        both = stars.unionAll(stars.select(F.col("v").alias("u"), F.col("u").alias("v"))).coalesce(1 + pairs // PAIRS_PER_TASK)
         large = both.join(minima(both), "u").filter("v > u").select(
             F.col("v").alias("u"), F.least("u", "m").alias("v"))
         large = linked(large)
@@ -49,7 +53,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
         F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))).checkpoint()
     before, now = None, state(stars)
     while now != before:
-        stars = one_round(stars).checkpoint()
+        stars = one_round(stars, now[0]).checkpoint()
         before, now = now, state(stars)
     known = stars.select(F.col("u").alias("node"), F.col("v").alias("component"))
     roots = edges.select(F.explode(F.array("src", "dst")).alias("node"))
@@ -59,21 +63,17 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
             .select("node", F.coalesce("component", "node").alias("component")))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_rounds: int = 500, rounds_per_check: int = 10,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, rounds_per_check: int = 10,
              nodes: DataFrame | None = None) -> DataFrame:
     """(node, rank) of a weighted directed graph ``edges`` (src, dst, weight).
 
     rank(v) = (1 - d)/N + d * (sum over in-edges of rank(a) * w(a,v)/out(a)
-    + mass of nodes without out-edges / N); ranks sum to 1.  Runs until the
-    L1 change over a block of rounds falls below ``tol``.  ``nodes`` (node)
-    adds nodes without edges.
-
-    A round reads the previous ranks once: ranks are joined to the out-edges,
-    each node emits its flows, a zero-valued row for itself and, when it has
-    no out-edges, its mass under a NULL node; one aggregation sums them and a
-    window spreads the dangling mass.  A block of rounds is therefore one
-    linear plan, checkpointed between blocks.
+    + mass of nodes without out-edges / N); ranks sum to 1.  ``nodes`` (node) adds nodes without edges.
+
+    The mass of nodes without out-edges reaches all nodes alike, so it only scales the ranks.  The
+    rounds leave it out and the result is scaled to sum to 1: no round needs a total over all nodes.
+    Changes shrink by the damping factor each round; rounds go on until a block
+    of them changes the ranks by less than ``tol`` a round.  A block is one linear plan, checkpointed at its end.
     """
     shared_dir(edges.sparkSession)
     e = edges.groupBy("src", "dst").agg(F.sum("weight").alias("w"))
@@ -87,35 +87,19 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(0.0))
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
-    everything = Window.partitionBy()
-    node_type = nodes.schema["node"].dataType
+    base = (1 - damping) / n
 
     def one_round(r: DataFrame) -> DataFrame:
-        joined = r.join(e, r["node"] == e["src"], "left")
-        emitted = F.array(
-            F.struct(F.col("dst").alias("k"), (F.col("rank") * F.col("p")).alias("v")),
-            F.struct(F.col("node").alias("k"), F.lit(0.0).alias("v")),
-            F.struct(F.lit(None).cast(node_type).alias("k"),
-                     F.when(F.col("dst").isNull(), F.col("rank")).otherwise(0.0).alias("v")))
-        rows = joined.select(F.explode(emitted).alias("x")).select("x.k", "x.v")
-        summed = rows.groupBy("k").agg(F.sum("v").alias("flow"))
-        mass = F.sum(F.when(F.col("k").isNull(), F.col("flow"))).over(everything)
-        return (summed.withColumn("_mass", F.coalesce(mass, F.lit(0.0)))
-                .filter(F.col("k").isNotNull())
-                .select(F.col("k").alias("node"),
-                        (F.lit((1 - damping) / n)
-                         + F.lit(damping) * (F.col("flow") + F.col("_mass") / F.lit(n))).alias("rank")))
-
-    done = 0
-    while done < max_rounds:
-        previous = ranks
+        flows = r.join(e, r["node"] == e["src"]).select(F.col("dst").alias("node"), (F.col("rank") * F.col("p")).alias("flow"))
+        own = nodes.select("node", F.lit(0.0).alias("flow"))
+        return flows.unionAll(own).groupBy("node").agg((F.lit(base) + F.lit(damping) * F.sum("flow")).alias("rank"))
+
+    ranks, change = nodes.select("node", F.lit(base).alias("rank")), 1.0
+    while change >= tol * rounds_per_check:
+        previous = ranks.select("node", F.col("rank").alias("old"))
         for _ in range(rounds_per_check):
             ranks = one_round(ranks)
         ranks = ranks.checkpoint()
-        done += rounds_per_check
-        delta = (ranks.join(previous.select("node", F.col("rank").alias("old")), "node")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
-        if delta is not None and delta < tol * rounds_per_check:
-            break
-    return ranks.select("node", "rank")
+        change = ranks.join(previous, "node").agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+    total = ranks.agg(F.sum("rank").alias("total"))
+    return with_totals(ranks, total).select("node", (F.col("rank") / F.col("total")).alias("rank"))

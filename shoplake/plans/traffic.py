@@ -80,8 +80,7 @@ def top_products(events: DataFrame, k: int = 50) -> DataFrame:
     per = (product_views(events).groupBy("product_id")
            .agg(F.count(F.lit(1)).alias("views"),
                 F.countDistinct("customer_id").alias("viewers")))
-    # One row per product: the catalogue bounds this window, not the traffic.
-    per = per.withColumn("share", F.col("views") / F.sum("views").over(Window.partitionBy()))
+    per = with_totals(per, per.agg(F.sum("views").alias("total"))).withColumn("share", F.col("views") / F.col("total"))
     top = per.orderBy(F.col("views").desc(), F.col("product_id").asc()).limit(k)
     w = Window.orderBy(F.col("views").desc(), F.col("product_id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "product_id", "views",
