@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from shoplake.plans import jobs, traffic
 from shoplake.plans.traffic import hourly_window_start
+from shoplake.sources.files import land
+from shoplake.streaming import ingest
 
 
 def _set(rows):
@@ -53,3 +55,18 @@ def test_stream_schema_merge(spark, sample_dir, bronze):
     six = [c for c in got.columns if c not in ("referrer", "app_version")]
     assert _set(got.select(*six).collect()) == _set(bronze.collect())
     assert got.filter(F.col("referrer").isNotNull()).count() > 0
+
+
+def test_many_small_files_take_few_tasks(spark, workdir, monkeypatch):
+    files = spark.range(400).select(F.concat("id", F.lit(".json")).alias("file_path"), F.lit(1).alias("line_no"),
+                                    F.to_json(F.struct(F.col("id").alias("customer_id"))).alias("line"))
+    land(files, f"{workdir}/landing")
+    runs, drain = [], ingest.drain
+    monkeypatch.setattr(ingest, "drain", lambda query, timeout=None: (runs.append(query.runId), drain(query, timeout)))
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    ingest.ingest_events(spark, f"{workdir}/landing", f"{workdir}/bronze", f"{workdir}/checkpoint")
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == before
+    assert spark.read.parquet(f"{workdir}/bronze").distinct().count() == 400
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(str(runs[0])) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 16
