@@ -1,5 +1,7 @@
 """Streaming reports on the landed sample equal their batch counterparts."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,3 +72,22 @@ def test_many_small_files_take_few_tasks(spark, workdir, monkeypatch):
     tracker = spark.sparkContext.statusTracker()
     stages = [s for job in tracker.getJobIdsForGroup(str(runs[0])) for s in tracker.getJobInfo(job).stageIds]
     assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 16
+
+
+def test_new_files_are_read_once_in_bounded_batches(spark, workdir, monkeypatch):
+    """Files at any depth, in more batches than one; hidden files and other suffixes are no events."""
+    monkeypatch.setattr(ingest, "BATCH_FILES", 3)
+    for n, name in enumerate(["a.json", "b/c.json", "b/d/e.json", "b/d/f.json", "b/.g.json", "_h/i.json", "b/j.txt"]):
+        path = Path(workdir, "landing", name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(b'{"customer_id":%d}\r\n\nnot json\n{"page":"\xc3\xa9"}' % n)
+
+    def ingested():
+        ingest.ingest_events(spark, f"{workdir}/landing", f"{workdir}/bronze", f"{workdir}/checkpoint")
+        rows = spark.read.parquet(f"{workdir}/bronze")
+        return sorted(r[0] for r in rows.select("customer_id").dropna().collect()), rows.count(), rows.filter("page = 'é'").count()
+
+    assert ingested() == ([0, 1, 2, 3], 12, 4) == ingested()
+    assert len(list(Path(workdir, "checkpoint", "commits").glob("[0-9]*"))) == 2
+    Path(workdir, "landing", "b", "k.json").write_text('{"customer_id":9}')
+    assert ingested() == ([0, 1, 2, 3, 9], 13, 4)
