@@ -1,9 +1,9 @@
 """Quality rules: per-text statistics, fixed limits and an isolation forest.
 
 An isolation forest cuts the space of rule statistics by random splits; a document
-that few splits separate from the others is unusual.  The forest is fitted to texts
-labelled good, and its threshold is set on labelled rows so that almost no good
-document is rejected.  Every document is measured and judged in one pass.
+that few splits separate from the others is unusual.  The forest is fitted to all texts
+labelled good, and its threshold is set on them so that almost no good document is
+rejected.  Then every document is measured and judged in one pass.
 """
 
 from __future__ import annotations
@@ -15,10 +15,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import documents
+from .common import documents, stored
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
+RATIOS = 8  # statistics that the forest splits on
 STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                  0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
@@ -67,84 +68,114 @@ def measure(texts: list[str | None]) -> tuple[pd.DataFrame, np.ndarray]:
 
 @dataclass
 class IsolationForest:
-    """Trees over random splits, as arrays: value, children, path length.
+    """Trees over random splits, each on one statistic: its column, cuts and path lengths.
 
-    A tree splits on one statistic.  Its splits are drawn from a range three times as
-    wide as the values at hand, so values far outside those seen are cut off at once.
+    As a tree splits one statistic only, its leaves are the intervals between its cuts.  Splits are drawn from a range
+    three times as wide as the values at hand, so values far outside those seen are cut off at once.
     """
 
-    trees: list[tuple[int, tuple[np.ndarray, ...]]]
+    trees: list[tuple[int, np.ndarray, np.ndarray]]
     usual: float
 
     @staticmethod
-    def fit(x: np.ndarray, trees: int = 25, sample: int = 256, seed: int = 7) -> IsolationForest:
-        """``trees`` trees per column, each over ``sample`` rows."""
-        rng, depth = np.random.default_rng(seed), int(np.ceil(np.log2(max(sample, 2))))
-        grown = []
-        for column in np.repeat(np.arange(x.shape[1]), trees):
-            nodes: list[list[float]] = []
-
-            def grow(values: np.ndarray, level: int) -> int:
-                at = len(nodes)
-                nodes.append([0, at, at, level + expected_path(len(values))])
-                if level < depth and len(values) > 1:
-                    low, high = values.min(), values.max()
-                    around = max(high - low, 1e-3)
-                    value = rng.uniform(low - around, high + around)
-                    nodes[at][:3] = [value, grow(values[values < value], level + 1),
-                                     grow(values[values >= value], level + 1)]
-                return at
-
-            grow(x[rng.choice(len(x), min(sample, len(x)), replace=False), column], 0)
-            table = np.array(nodes)
-            grown.append((int(column), (table[:, 0], table[:, 1].astype(int), table[:, 2].astype(int), table[:, 3])))
-        return IsolationForest(grown, max(expected_path(min(sample, len(x))), 1.0))
+    def fit(rows: DataFrame, trees: int = 25, depth: int = 8, seed: int = 7) -> IsolationForest:
+        """``trees`` trees per statistic, grown on all ``rows`` (x).
+
+        All trees grow by one level at a time.  Tasks count the rows of each leaf and find their range, which is
+        all that a split needs, so no task and no driver holds the rows.
+        """
+        rng = np.random.default_rng(seed)
+        columns = np.repeat(np.arange(RATIOS), trees)
+        cuts, levels = [np.empty(0) for _ in columns], [np.zeros(1, int) for _ in columns]
+        for level in range(depth + 1):
+            found = leaves(rows, columns, cuts)
+            if level == depth:
+                break
+            for t, (n, low, high) in enumerate(found):
+                split = np.flatnonzero((levels[t] == level) & (n > 1))
+                around = np.maximum(high[split] - low[split], 1e-3)
+                values = rng.uniform(low[split] - around, high[split] + around)
+                levels[t][split] += 1
+                edges = np.concatenate([[-np.inf], cuts[t], [np.inf]])
+                inside = (values > edges[split]) & (values < edges[split + 1])
+                at = split[inside]
+                cuts[t], levels[t] = np.insert(cuts[t], at, values[inside]), np.insert(levels[t], at, levels[t][at])
+        paths = [own + expected_path(n) for own, (n, _, _) in zip(levels, found)]
+        return IsolationForest(list(zip(columns.tolist(), cuts, paths)), max(float(expected_path(found[0][0].sum())), 1.0))
 
     def score(self, x: np.ndarray) -> np.ndarray:
         """Anomaly from 0 to 1 in the statistic where a document stands most apart:
         higher, the fewer splits it takes to separate the document."""
         paths, trees = np.zeros(x.shape), np.zeros(x.shape[1])
-        for column, (value, left, right, path) in self.trees:
-            at = np.zeros(len(x), int)
-            while True:
-                after = np.where(x[:, column] < value[at], left[at], right[at])
-                if (after == at).all():
-                    break
-                at = after
-            paths[:, column] += path[at]
+        for column, cuts, path in self.trees:
+            paths[:, column] += path[np.searchsorted(cuts, x[:, column], side="right")]
             trees[column] += 1
         return (2.0 ** (-paths / trees / self.usual)).max(axis=1)
 
 
-def expected_path(n: int) -> float:
-    """Mean depth of an unsuccessful search in a random binary tree of ``n`` rows."""
-    return 0.0 if n < 2 else 2 * (np.log(n - 1) + np.euler_gamma) - 2 * (n - 1) / n
+def expected_path(n: np.ndarray) -> np.ndarray:
+    """Mean depth of an unsuccessful search in random binary trees of ``n`` rows."""
+    some = np.maximum(n, 2)
+    return np.where(np.asarray(n) < 2, 0.0, 2 * (np.log(some - 1) + np.euler_gamma) - 2 * (some - 1) / some)
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 10_000,
-        good_lost: float = 0.002) -> tuple[IsolationForest, float]:
-    """The forest and its threshold from at most ``max_labelled`` labelled rows.
+def matrix(x: pd.Series) -> np.ndarray:
+    return np.array(x.tolist(), float).reshape(-1, RATIOS)
 
-    Half of the good rows grow the forest; the other half and the bad rows set the
-    threshold: the lowest that rejects at most the share ``good_lost`` of good rows.
-    Without good rows nothing counts as unusual.
-    """
-    chosen = (labels.filter("quality IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "quality")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
+def leaves(rows: DataFrame, columns: np.ndarray, cuts: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per tree, the number of ``rows`` in each interval between its cuts, and their smallest and largest value."""
+    ends = np.cumsum([len(c) + 1 for c in cuts])
+
+    def empty() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return np.zeros(ends[-1], np.int64), np.full(ends[-1], np.inf), np.full(ends[-1], -np.inf)
+
+    def count(batches):
+        n, low, high = empty()
+        for batch in batches:
+            x = np.sort(matrix(batch["x"]), axis=0)
+            for column, cut, end in zip(columns, cuts, ends):
+                edges = np.concatenate([[0], np.searchsorted(x[:, column], cut), [len(x)]])
+                filled = np.flatnonzero(np.diff(edges))
+                at = end - len(cut) - 1 + filled
+                n[at] += np.diff(edges)[filled]
+                low[at] = np.minimum(low[at], x[edges[filled], column])
+                high[at] = np.maximum(high[at], x[edges[filled + 1] - 1, column])
+        some = np.flatnonzero(n)
+        yield pd.DataFrame({"leaf": some, "n": n[some], "low": low[some], "high": high[some]})
+
+    found = (rows.select("x").mapInPandas(count, "leaf long, n long, low double, high double")
+             .groupBy("leaf").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high")).toPandas())
+    totals = empty()
+    for total, name in zip(totals, ("n", "low", "high")):
+        total[found["leaf"]] = found[name]
+    return list(zip(*(np.split(total, ends[:-1]) for total in totals)))
+
+
+def fit(docs: DataFrame, labels: DataFrame, good_lost: float = 0.002) -> tuple[IsolationForest, float]:
+    """The forest and its threshold from all documents labelled good.
+
+    Half of them grow the forest.  The other half sets the threshold: the lowest that rejects at most
+    the share ``good_lost`` of them.  With hardly any good document nothing counts as unusual.
+    Texts are measured before they meet their labels, so that no text is shuffled.
+    """
     def ratios(batches):
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "quality": batch["quality"],
-                                "x": list(measure(batch["text"].tolist())[1])})
-
-    found = (rows.mapInPandas(ratios, "doc_id long, quality int, x array<double>")
-             .toPandas().sort_values("doc_id", ignore_index=True))
-    good = np.array(found["x"][found["quality"] == 1].tolist()).reshape(-1, 8)
-    if len(good) < 4:
+            for i in range(0, len(batch), 500):
+                part = batch.iloc[i:i + 500]
+                yield pd.DataFrame({"doc_id": part["doc_id"], "x": list(measure(part["text"].tolist())[1])})
+
+    measured = docs.filter("doc_id IS NOT NULL").select("doc_id", "text").mapInPandas(ratios, "doc_id long, x array<double>")
+    good = labels.filter("quality = 1 AND doc_id IS NOT NULL").select("doc_id")
+    good = stored(measured.join(good, "doc_id").select("x", (F.xxhash64("doc_id") % 2 == 0).alias("grows")), "good-documents")
+    growing, others = good.filter("grows"), good.filter("NOT grows")
+    n = others.count()
+    if n < 2 or growing.count() < 2:
         return IsolationForest([], 1.0), float("inf")
-    forest = IsolationForest.fit(good[::2])
-    return forest, float(np.quantile(forest.score(good[1::2]), 1 - good_lost, method="higher"))
+    forest = IsolationForest.fit(growing)
+    anomaly = F.pandas_udf(lambda x: pd.Series(forest.score(matrix(x))), "double")
+    highest = others.select(anomaly("x").alias("anomaly")).orderBy(F.desc("anomaly"))
+    return forest, highest.offset(int((n - 1) * good_lost)).first()[0]
 
 
 def judge(forest: IsolationForest, threshold: float):

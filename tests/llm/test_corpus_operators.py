@@ -233,6 +233,17 @@ def test_quality_statistics_and_verdicts(spark):
     assert got[400]["base_failed"] and not got[2]["kept"]
 
 
+def test_the_forest_grows_on_every_good_document(spark):
+    x = np.random.default_rng(1).lognormal(size=(12_001, quality.RATIOS))
+    forest = quality.IsolationForest.fit(spark.createDataFrame([(r,) for r in x.tolist()], "x array<double>"), trees=2)
+    assert forest.usual == quality.expected_path(len(x))
+    for column, cuts, paths in forest.trees:
+        n = np.bincount(np.searchsorted(cuts, x[:, column], side="right"), minlength=len(paths))
+        splits = paths - quality.expected_path(n)  # whole numbers only if the tree counted the same rows
+        assert np.allclose(splits, splits.round()) and splits.round().min() >= 1 and splits.round().max() == 8
+    assert forest.score(np.vstack([np.median(x, axis=0), x.max(axis=0) * 50])).argmax() == 1
+
+
 def test_license_places_and_notices(spark):
     text = "GNU  General-Public\nLicense, not gnu general public licensee. Apache license\nLicensed, under: CC BY-NC 4.0!"
     got = {r["doc_id"]: r for r in licenses.scan_licenses(frame(spark, ODD + [(20, text)])).collect()}
