@@ -176,6 +176,18 @@ def test_a_common_phrase_links_no_unlike_lines(spark, monkeypatch):
     assert {r["doc_id"] for r in got} == {2 * i + 1 for i in range(40)}
 
 
+def test_edited_lines_that_share_only_common_phrases_are_found(spark):
+    """All keys of these lines lie in two phrases that a hundred lines share: the edits touch each window of the other words."""
+    before, after, rows = prose(77, 12), prose(78, 12), []
+    for i in range(50):
+        own = [f"w{i}x{k}" for k in range(8)]
+        rows.append((2 * i, f"{before} {after} {' '.join(own)}"))
+        own[0] = own[3] = own[6] = f"edit{i}"
+        rows.append((2 * i + 1, f"{before} {after} {' '.join(own)}"))
+    got = line_dedup.repeated_lines(frame(spark, rows).select("doc_id", "text")).collect()
+    assert {r["doc_id"] for r in got} == {2 * i + 1 for i in range(50)}
+
+
 def test_lines_of_a_script_without_spaces(spark):
     rng = random.Random(1)
     line = "".join(chr(rng.randrange(0x4e00, 0x5e00)) for _ in range(60))
