@@ -188,6 +188,21 @@ def test_edited_lines_that_share_only_common_phrases_are_found(spark):
     assert {r["doc_id"] for r in got} == {2 * i + 1 for i in range(50)}
 
 
+def test_lines_of_common_words_only_are_all_compared(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "ALIKE", 3)
+    monkeypatch.setattr(line_dedup, "BLOCK", 7)
+    rng, phrase = random.Random(5), prose(79, 12)
+    lines = [f"{phrase} {' '.join(rng.choice('abcdefgh') for _ in range(8))}" for _ in range(60)]
+    first = list(range(60))
+    for a in range(60):
+        for b in range(a):
+            if first[a] != first[b] and line_dedup.edit_similarity([lines[a]], [lines[b]])[0] >= line_dedup.MIN_SIMILARITY:
+                first = [min(first[a], first[b]) if x in (first[a], first[b]) else x for x in first]
+    got = line_dedup.repeated_lines(frame(spark, list(enumerate(lines))).select("doc_id", "text")).collect()
+    assert {r["doc_id"] for r in got} == {i for i, x in enumerate(first) if x != i}
+    assert 5 < len(set(first)) < 55
+
+
 def test_lines_of_a_script_without_spaces(spark):
     rng = random.Random(1)
     line = "".join(chr(rng.randrange(0x4e00, 0x5e00)) for _ in range(60))
