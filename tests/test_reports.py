@@ -127,3 +127,24 @@ def test_late_files_restate_earlier_days(spark, sample_dir):
     assert rows
     assert all(r["visits_after"] >= r["visits_before"] for r in rows)
     assert any(r["visits_before"] > 0 and r["visits_after"] > r["visits_before"] for r in rows)
+
+
+def test_late_files_land_without_the_earlier_ones(spark, workdir, monkeypatch):
+    """Two made-up events of one day, one of which arrives after the cutoff: each file is written once."""
+    events = [(f"landing/streaming/events/{day}/{day}.json", f"{day}T12:00:00Z", 1,
+               f'{{"event_time":"2024-04-30T0{hour}:00:00","customer_id":1,"page":"/home"}}')
+              for hour, day in ((8, "2024-04-30"), (9, "2024-05-02"))]
+    spark.createDataFrame(events, "delivery_file string, arrival string, line_no int, line string").selectExpr(
+        "delivery_file", "to_timestamp(arrival) AS arrival_ts", "line_no", "line").write.parquet(f"{workdir}/event_lines.parquet")
+    orders = [("landing/batch/orders/2024-05-01/a.csv", n, line) for n, line in enumerate(("a,b,c,d,e", "1,2024-04-30,1,paid,5.0"), 1)]
+    spark.createDataFrame(orders, "file_path string, line_no int, line string").write.parquet(f"{workdir}/order_lines.parquet")
+    landed, land = [], jobs.land_feed
+
+    def recorded(lines, lake, **kwargs):
+        landed.append(lines.count())
+        return land(lines, lake, **kwargs)
+
+    monkeypatch.setattr(jobs, "land_feed", recorded)
+    rows = jobs.late_event_restatement(spark, workdir).collect()
+    assert [(str(r["event_date"]), r["visits_before"], r["visits_after"]) for r in rows] == [("2024-04-30", 1, 2)]
+    assert landed == [2, 1, 1]
